@@ -76,8 +76,8 @@ def window_key(width_ms: int, origin_ms: int = 0, time_col: str = EVENT_TIME) ->
 
 
 def window_start(width_ms: int, origin_ms: int = 0, key: str = GROUP) -> Column:
-    return F.timestamp_millis(F.lit(origin_ms) + F.col(key) * F.lit(width_ms))
+    return F.timestamp_millis(F.lit(origin_ms) + F.col(key).cast("long") * F.lit(width_ms))
 
 
 def window_end(width_ms: int, origin_ms: int = 0, key: str = GROUP) -> Column:
-    return F.timestamp_millis(F.lit(origin_ms) + (F.col(key) + 1) * F.lit(width_ms))
+    return F.timestamp_millis(F.lit(origin_ms) + (F.col(key).cast("long") + 1) * F.lit(width_ms))

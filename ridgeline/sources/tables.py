@@ -24,6 +24,18 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(table_dir, name))
 
 
+def stream_table(
+    spark: SparkSession, folder: str, schema, file_glob: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A folder of Parquet files as a stream: each new file is picked up once."""
+    reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
 def read_spec(spark: SparkSession, table_dir: str) -> FeatureSpec:
     return spec_from_catalog(read_table(spark, table_dir, "feature_catalog"))
 
