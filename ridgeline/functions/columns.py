@@ -44,13 +44,14 @@ def epoch_ms_to_text(ms: Column | str) -> Column:
     ms_of_day = F.pmod(ms, F.lit(MS_PER_DAY))
     day = F.date_from_unix_date(((ms - ms_of_day) / F.lit(MS_PER_DAY)).cast("int"))
     sec_of_day = ((ms_of_day - F.pmod(ms_of_day, F.lit(MS_PER_SECOND))) / F.lit(MS_PER_SECOND)).cast("int")
-    return F.format_string(
+    text = F.format_string(
         "%s %02d:%02d:%02d",
         day.cast("string"),
         F.floor(sec_of_day / 3600).cast("int"),
         F.pmod(F.floor(sec_of_day / 60), F.lit(60)).cast("int"),
         F.pmod(sec_of_day, F.lit(60)).cast("int"),
     )
+    return F.when(ms.isNotNull(), text)
 
 
 def epoch_ms_to_date(ms: Column | str) -> Column:
