@@ -37,6 +37,18 @@ CATEGORY_SOURCES = {
     "log_authorId": "metadata_authorId",
 }
 
+# Id buckets: categorical columns computed as rounded log10 of an id, not looked up.
+ID_BUCKETS = frozenset({"log_ownerId", "log_authorId"})
+
+# Declared vocabularies of the looked-up categories, in index order.  Used when
+# the catalogue leaves a vocabulary out.
+DEFAULT_VOCABULARIES = {
+    "instanceId_objectType_num": ("Post", "Photo", "Video"),
+    "audit_resourceType_num": ("3", "6", "7", "8", "14"),
+    "metadata_ownerType_num": ("GROUP_OPEN_OFFICIAL", "GROUP_OPEN"),
+    "membership_status_num": ("!", "A", "B", "I", "M", "P", "R", "Y"),
+}
+
 # The twelve derived columns, in catalogue order, appended after the raw ones.
 DERIVED_COLUMNS = (
     "target",
@@ -78,6 +90,10 @@ class Categorical:
     source: str
     vocabulary: tuple[str, ...] | None
 
+    @property
+    def is_bucket(self) -> bool:
+        return self.vocabulary is None
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -133,7 +149,12 @@ def spec_from_catalog(catalog: DataFrame) -> FeatureSpec:
         r = by_name[name]
         if r["role"] != "categorical" or r["n_classes"] is None:
             raise ValueError(f"catalogue does not declare {name} as a categorical column")
-        vocab = tuple(r["vocabulary"]) if r["vocabulary"] is not None else None
+        if name in ID_BUCKETS:
+            vocab = None
+        elif r["vocabulary"] is not None:
+            vocab = tuple(r["vocabulary"])
+        else:
+            vocab = DEFAULT_VOCABULARIES[name]
         cats.append(Categorical(name, int(r["n_classes"]), CATEGORY_SOURCES[name], vocab))
     declared = {r["column_name"] for r in rows if r["role"] == "categorical"}
     if declared != set(ONE_HOT_ORDER):
