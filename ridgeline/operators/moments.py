@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridgeline.session import materialize
+from ridgeline.session import join_small, materialize
 
 GROUP = "__g"
 
@@ -142,6 +142,12 @@ def merge_moments(partials: DataFrame, width: int) -> DataFrame:
     """
     dim = width + 1
     partials = materialize(partials)
+    # A group held by one task is already merged; only groups spread over
+    # several tasks go through the exploded merge.
+    parts_per_group = partials.groupBy(GROUP).agg(F.count(F.lit(1)).alias("__parts"))
+    counted = join_small(partials, parts_per_group, GROUP, bytes_per_row=24)
+    single = counted.where(F.col("__parts") == 1).select(GROUP, "n", "mean", "mn", "mx", "tri")
+    partials = counted.where(F.col("__parts") > 1).drop("__parts")
     e = partials.select(GROUP, "n", F.posexplode(F.arrays_zip("mean", "mn", "mx")).alias("k", "v"))
     per_slot = e.groupBy(GROUP, "k").agg(
         F.sum("n").alias("n"),
@@ -166,7 +172,8 @@ def merge_moments(partials: DataFrame, width: int) -> DataFrame:
     )
     tri = cells.groupBy(GROUP, "k").agg(F.sum("v").alias("v"))
     tri = tri.groupBy(GROUP).agg(*_collect_ordered(tri, "k", ["v"])).withColumnRenamed("v", "tri")
-    return first.join(tri, GROUP)
+    merged = first.join(tri, GROUP).select(GROUP, "n", "mean", "mn", "mx", "tri")
+    return single.unionByName(merged)
 
 
 def group_moments(df: DataFrame, group: str, vec: str, label: str, width: int) -> DataFrame:
