@@ -132,16 +132,17 @@ def triangle_position(i, j, dim: int):
     return i * dim - (i * (i - 1)) / 2 + (j - i)
 
 
-def merge_moments(partials: DataFrame, width: int) -> DataFrame:
+def merge_moments(partials: DataFrame, width: int, stored: bool = False) -> DataFrame:
     """Merge partials into one row per group: n, mean, min, max and the upper triangle of M.
 
     ``tri`` holds the centered co-moments ``M[i, j]`` for ``i <= j`` in row-major
     order over the ``width + 1`` dimensions (features, then the label).  The
     partials are materialized once (they are small next to the rows) because
-    both merge steps read them.
+    both merge steps read them; ``stored`` says they already come from a table.
     """
     dim = width + 1
-    partials = materialize(partials)
+    if not stored:
+        partials = materialize(partials)
     # A group held by one task is already merged; only groups spread over
     # several tasks go through the exploded merge.
     parts_per_group = partials.groupBy(GROUP).agg(F.count(F.lit(1)).alias("__parts"))

@@ -18,8 +18,6 @@ from ridgeline.spec import EVENT_TIME
 ORIGIN = "2018-02-01 00:00:00"
 TOPIC = "impression_slices"
 BROKER_LIMIT_BYTES = 1_048_576
-# Rows per chunk while building one message per slice; bounds the rows any one task renders at a time.
-CHUNK_ROWS = 200
 
 
 def _slice_key(origin_ms: int, step_ms: int):
@@ -38,8 +36,7 @@ def _message_rows(spark: SparkSession, table_dir: str, start_ms: int | None = No
 def pack_messages(spark: SparkSession, table_dir: str, origin: str = ORIGIN, step_ms: int = 1000) -> DataFrame:
     """One time-ordered JSON array of prepared rows per non-empty slice ``floor((t - origin) / step)``."""
     origin_ms = to_epoch_ms(origin)
-    chunks = M.pack_chunks(_message_rows(spark, table_dir), _slice_key(origin_ms, step_ms), CHUNK_ROWS)
-    msgs = M.join_chunks(chunks)
+    msgs = M.pack_chunks(_message_rows(spark, table_dir), _slice_key(origin_ms, step_ms), None)
     return msgs.select(
         F.timestamp_millis(F.lit(origin_ms) + F.col("__slice") * F.lit(step_ms)).alias("slice_start"), "n_rows", "value"
     )
@@ -77,8 +74,7 @@ def publish_slices(
     and the written messages are returned.
     """
     s, stop, _ = slice_bounds(start, end, step_ms)
-    chunks = M.pack_chunks(_message_rows(spark, table_dir, s, stop), _slice_key(s, step_ms), CHUNK_ROWS)
-    msgs = M.join_chunks(chunks)
+    msgs = M.pack_chunks(_message_rows(spark, table_dir, s, stop), _slice_key(s, step_ms), None)
     start_ms = F.lit(s) + F.col("__slice") * F.lit(step_ms)
     out = msgs.select(
         F.timestamp_millis(start_ms).alias("slice_start"),
