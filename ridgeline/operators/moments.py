@@ -6,15 +6,17 @@ Partials are then merged per group with the parallel (Chan) update:
 
     M = sum_p [ M_p + n_p (mean_p - mean)(mean_p - mean)^T ]
 
-expressed as Spark aggregations over exploded matrix entries, so a group with
-any number of partials is merged by a distributed hash aggregate with no task
-or driver holding a whole group.  The state per group is bounded by the vector
+A group held by one task needs no merge; a group with a bounded number of
+partials is merged inside one task; a group spread over more tasks is merged
+by Spark aggregations over exploded matrix entries, so no task or driver ever
+holds an unbounded number of partials.  The state per group is bounded by the vector
 width (``(width + 1)^2`` doubles), never by the number of rows.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,10 @@ from ridgeline.session import join_small, materialize
 
 GROUP = "__g"
 
+# Groups with at most this many partials are merged by one task (bounded memory:
+# this many partials of (width + 1)^2 / 2 doubles); larger ones by the exploded merge.
+TASK_MERGE_MAX_PARTIALS = 64
+
 PARTIAL_SCHEMA = T.StructType(
     [
         T.StructField(GROUP, T.LongType(), False),
@@ -127,12 +133,53 @@ def _field_getter(name: str):
     return get
 
 
+_MERGED_SCHEMA = T.StructType(
+    [
+        T.StructField(GROUP, T.LongType(), False),
+        T.StructField("n", T.LongType(), False),
+        T.StructField("mean", T.ArrayType(T.DoubleType(), False), False),
+        T.StructField("mn", T.ArrayType(T.DoubleType(), False), False),
+        T.StructField("mx", T.ArrayType(T.DoubleType(), False), False),
+        T.StructField("tri", T.ArrayType(T.DoubleType(), False), False),
+    ]
+)
+
+
+def _merge_in_task(dim: int):
+    """Chan merge of a group's few partials inside one task."""
+    iu = np.triu_indices(dim)
+
+    def run(pdf):
+        ns = pdf["n"].to_numpy(dtype=float)
+        means = np.stack(pdf["mean"].to_numpy())
+        n = ns.sum()
+        mean = (ns[:, None] * means).sum(axis=0) / n
+        tri = np.zeros(len(iu[0]))
+        for n_p, mean_p, tri_p in zip(ns, means, pdf["tri"]):
+            d = mean_p - mean
+            tri += np.asarray(tri_p) + n_p * np.outer(d, d)[iu]
+        return pd.DataFrame(
+            {
+                GROUP: [int(pdf[GROUP].iloc[0])],
+                "n": [int(n)],
+                "mean": [mean.tolist()],
+                "mn": [np.stack(pdf["mn"].to_numpy()).min(axis=0).tolist()],
+                "mx": [np.stack(pdf["mx"].to_numpy()).max(axis=0).tolist()],
+                "tri": [tri.tolist()],
+            }
+        )
+
+    return run
+
+
 def triangle_position(i, j, dim: int):
     """0-based position of ``(i, j)``, ``i <= j``, in the row-major upper triangle."""
     return i * dim - (i * (i - 1)) / 2 + (j - i)
 
 
-def merge_moments(partials: DataFrame, width: int, stored: bool = False) -> DataFrame:
+def merge_moments(
+    partials: DataFrame, width: int, stored: bool = False, task_merge_max: int = TASK_MERGE_MAX_PARTIALS
+) -> DataFrame:
     """Merge partials into one row per group: n, mean, min, max and the upper triangle of M.
 
     ``tri`` holds the centered co-moments ``M[i, j]`` for ``i <= j`` in row-major
@@ -147,8 +194,11 @@ def merge_moments(partials: DataFrame, width: int, stored: bool = False) -> Data
     # several tasks go through the exploded merge.
     parts_per_group = partials.groupBy(GROUP).agg(F.count(F.lit(1)).alias("__parts"))
     counted = join_small(partials, parts_per_group, GROUP, bytes_per_row=24)
-    single = counted.where(F.col("__parts") == 1).select(GROUP, "n", "mean", "mn", "mx", "tri")
-    partials = counted.where(F.col("__parts") > 1).drop("__parts")
+    cols = [GROUP, "n", "mean", "mn", "mx", "tri"]
+    single = counted.where(F.col("__parts") == 1).select(*cols)
+    few = counted.where((F.col("__parts") > 1) & (F.col("__parts") <= task_merge_max)).select(*cols)
+    few = few.groupBy(GROUP).applyInPandas(_merge_in_task(dim), _MERGED_SCHEMA)
+    partials = counted.where(F.col("__parts") > task_merge_max).drop("__parts")
     e = partials.select(GROUP, "n", F.posexplode(F.arrays_zip("mean", "mn", "mx")).alias("k", "v"))
     per_slot = e.groupBy(GROUP, "k").agg(
         F.sum("n").alias("n"),
@@ -173,8 +223,8 @@ def merge_moments(partials: DataFrame, width: int, stored: bool = False) -> Data
     )
     tri = cells.groupBy(GROUP, "k").agg(F.sum("v").alias("v"))
     tri = tri.groupBy(GROUP).agg(*_collect_ordered(tri, "k", ["v"])).withColumnRenamed("v", "tri")
-    merged = first.join(tri, GROUP).select(GROUP, "n", "mean", "mn", "mx", "tri")
-    return single.unionByName(merged)
+    merged = first.join(tri, GROUP).select(*cols)
+    return single.unionByName(few).unionByName(merged)
 
 
 def group_moments(df: DataFrame, group: str, vec: str, label: str, width: int) -> DataFrame:

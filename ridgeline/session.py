@@ -67,6 +67,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame with fewer partitions than the session's cores before CPU-heavy work.
+
+    Message topics often put all traffic in one partition; decoding it in one
+    task would leave the rest of the cluster idle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def join_small(
     rows: DataFrame,
     small: DataFrame,
