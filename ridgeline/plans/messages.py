@@ -174,7 +174,7 @@ def message_sink(spark: SparkSession, table_dir: str, topic: Topic | None = None
     return spark.read.parquet(topic.path).select("key", "value")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 
 DEDUPE_MESSAGES_SQL = """
 SELECT topic, "partition", min("offset") AS "offset", key, value

@@ -153,7 +153,7 @@ def rows_to_json(spark: SparkSession, table_dir: str) -> DataFrame:
     return raw.select(F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "true"}).alias("json"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating
 # what the queries above return on their default parameters.
 
 SCAN_DAY_SQL = "SELECT * FROM impressions WHERE date = DATE '2018-02-01'"

@@ -194,7 +194,7 @@ def slice_shapes(spark: SparkSession, table_dir: str, origin: str = "2018-02-01
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 
 DAILY_LABEL_COUNTS_SQL = """
 SELECT date, count(*) AS n_rows,

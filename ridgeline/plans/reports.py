@@ -98,7 +98,7 @@ def report_upsert(spark: SparkSession, table_dir: str, path: str | None = None)
     return upsert_reports(spark, read_table(spark, table_dir, "fit_reports"), path)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names): the
+# Expected-result SQL (DuckDB, tables registered as views under their names): the
 # merged report table, last write per key with ties broken by the greater intercept.
 
 REPORT_UPSERT_SQL = """
