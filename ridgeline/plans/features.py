@@ -42,7 +42,7 @@ def _scaled(spark: SparkSession, table_dir: str, scaler: str) -> DataFrame:
     prepared, spec = load_prepared(spark, table_dir)
     width = len(spec.numeric)
     df = FX.normalize_rows(FX.assemble_numeric(prepared, spec), width)
-    return FX.scale_columns(df, "date", width, scaler).select("date", *IDS, FX.SCALED_VECTOR)
+    return FX.scale_columns(df, "date", width, scaler).select(*IDS, "date", FX.SCALED_VECTOR)
 
 
 def scale_standard(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def scale_minmax(spark: SparkSession, table_dir: str) -> DataFrame:
 def featurize(spark: SparkSession, table_dir: str, scaler: str = "standard") -> DataFrame:
     """The 179-slot feature vector of every prepared row, scalers fitted per filed day."""
     prepared, spec = load_prepared(spark, table_dir)
-    return FX.featurize(prepared, spec, "date", scaler).select("date", *IDS, LABEL, FX.FEATURES)
+    return FX.featurize(prepared, spec, "date", scaler).select(*IDS, "date", LABEL, FX.FEATURES)
 
 
 def assemble_features(spark: SparkSession, table_dir: str) -> DataFrame:
