@@ -37,7 +37,7 @@ def one_hot_columns(df: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def numeric_array(spec: FeatureSpec) -> Column:
     """The numeric columns in catalogue order as one array of doubles; null or NaN fails."""
-    arr = F.array(*[F.col(c).cast("double") for c in spec.numeric])
+    arr = F.expr("array(" + ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in spec.numeric) + ")")
     bad = F.exists(arr, lambda x: x.isNull() | F.isnan(x))
     return F.when(bad, F.raise_error(F.lit("null or NaN in a numeric feature")).cast("array<double>")).otherwise(arr)
 

@@ -17,11 +17,15 @@ from ridgeline.spec import CREATED_TIME, EVENT_TIME, LABEL, FeatureSpec
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 
 
-def _zero(field: T.StructField) -> Column:
-    c = F.col(field.name)
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _zero(field: T.StructField) -> str:
+    c, t = _quote(field.name), field.dataType.simpleString()
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-        return F.coalesce(F.nanvl(c, F.lit(None).cast(field.dataType)), F.lit(0).cast(field.dataType)).alias(field.name)
-    return F.coalesce(c, F.lit(0).cast(field.dataType)).alias(field.name)
+        return f"coalesce(nanvl({c}, CAST(NULL AS {t})), CAST(0 AS {t})) AS {c}"
+    return f"coalesce({c}, CAST(0 AS {t})) AS {c}"
 
 
 def fill_numeric_nulls(df: DataFrame) -> DataFrame:
@@ -29,12 +33,11 @@ def fill_numeric_nulls(df: DataFrame) -> DataFrame:
 
     Strings, booleans, arrays and dates keep their nulls, and values inside
     arrays are left alone.  Column order is kept; infinities are not touched.
+    The projection is passed as one list of SQL expressions, so building it
+    costs one call into the JVM however wide the table is.
     """
-    cols = [
-        _zero(f) if isinstance(f.dataType, NUMERIC_TYPES) else F.col(f.name)
-        for f in df.schema.fields
-    ]
-    return df.select(*cols)
+    exprs = [_zero(f) if isinstance(f.dataType, NUMERIC_TYPES) else _quote(f.name) for f in df.schema.fields]
+    return df.selectExpr(*exprs)
 
 
 def derived_columns(spec: FeatureSpec) -> dict[str, Column]:
@@ -64,8 +67,7 @@ def prepare_impressions(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     that a null category stays out of class 0.
     """
     derived = derived_columns(spec)
-    raw = [F.col(c) for c in df.columns]
-    return fill_numeric_nulls(df.select(*raw, *[e.alias(n) for n, e in derived.items()]))
+    return fill_numeric_nulls(df.select("*", *[e.alias(n) for n, e in derived.items()]))
 
 
 def select_by_role(prepared: DataFrame, spec: FeatureSpec, extra: tuple[str, ...] = ()) -> DataFrame:
