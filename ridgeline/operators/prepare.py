@@ -8,7 +8,6 @@ stage after the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridgeline.functions import columns as C

@@ -14,7 +14,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.operators.moments import GROUP
 from ridgeline.operators.prepare import prepare_impressions
 from ridgeline.plans.common import (
     DAY_MS,
