@@ -124,14 +124,13 @@ def column_null_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per filed day and raw column: rows, nulls and NaN."""
     raw, spec = load_impressions(spark, table_dir)
     fields = [f for f in raw.schema.fields if f.name in set(spec.raw_columns)]
-    nulls = F.array(*[F.count_if(F.col(f.name).isNull()) for f in fields])
-    nans = F.array(
-        *[
-            F.count_if(F.isnan(F.col(f.name))) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.lit(0).cast("long")
-            for f in fields
-        ]
-    )
-    agg = raw.groupBy("date").agg(F.count(F.lit(1)).alias("n_rows"), nulls.alias("n_null"), nans.alias("n_nan"))
+    # One aggregate over all columns, written as SQL so the plan is built in one call.
+    nulls = "array(" + ", ".join(f"count_if(`{f.name}` IS NULL)" for f in fields) + ")"
+    nans = "array(" + ", ".join(
+        f"count_if(isnan(`{f.name}`))" if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else "CAST(0 AS BIGINT)"
+        for f in fields
+    ) + ")"
+    agg = raw.groupBy("date").agg(F.count(F.lit(1)).alias("n_rows"), F.expr(nulls).alias("n_null"), F.expr(nans).alias("n_nan"))
     names = F.array(*[F.lit(f.name) for f in fields])
     rows = agg.select("date", "n_rows", F.explode(F.arrays_zip(names.alias("c"), "n_null", "n_nan")).alias("z"))
     return rows.select(
