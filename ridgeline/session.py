@@ -38,12 +38,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
+    """A fresh folder for one run of ``job`` under a shared folder the session names.
+
+    The checkpoint folder is used when set; otherwise the session's warehouse
+    folder, where Spark itself keeps managed tables.
+    """
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; streaming and table-writing jobs need a shared folder"
-        )
+        raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
     return os.path.join(base, "ridgeline", job, uuid.uuid4().hex)
 
 
