@@ -83,16 +83,27 @@ def log_bucket(ident: Column | str) -> Column:
     return F.when(ident > 0, F.round(F.log10(ident.cast("double")), 0))
 
 
+def _sql_name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def vocabulary_index(value: Column | str, vocabulary: Sequence[str]) -> Column:
     """0-based position of the value in ``vocabulary``, else ``len(vocabulary)``.
 
     Matching is exact text matching; non-string columns match by their decimal
     text.  Null and unknown values both get the unknown index.
     """
-    value = _col(value).cast("string")
+    if isinstance(value, str):
+        branches = " ".join(f"WHEN {_sql_text(v)} THEN {i}" for i, v in enumerate(vocabulary))
+        return F.expr(f"CAST(CASE CAST({_sql_name(value)} AS STRING) {branches} ELSE {len(vocabulary)} END AS INT)")
+    text = value.cast("string")
     expr = F.lit(len(vocabulary))
     for i in reversed(range(len(vocabulary))):
-        expr = F.when(value == F.lit(vocabulary[i]), F.lit(i)).otherwise(expr)
+        expr = F.when(text == F.lit(vocabulary[i]), F.lit(i)).otherwise(expr)
     return expr.cast("int")
 
 
@@ -102,6 +113,15 @@ def one_hot(index: Column | str, width: int) -> Column:
     An index at or past the width gives all zeros, a null index a null array
     and a negative index fails the query.
     """
+    if isinstance(index, str):
+        c = _sql_name(index)
+        slot = f"CAST(CAST({c} AS DOUBLE) AS BIGINT)"
+        body = "array(" + ", ".join(f"IF({slot} = {i}, 1D, 0D)" for i in range(width)) + ")"
+        return F.expr(
+            f"CASE WHEN {c} IS NULL THEN CAST(NULL AS ARRAY<DOUBLE>) "
+            f"WHEN {slot} < 0 THEN CAST(raise_error(concat('negative category index: ', CAST({c} AS STRING))) AS ARRAY<DOUBLE>) "
+            f"ELSE {body} END"
+        )
     index = _col(index)
     slot = index.cast("double").cast("long")
     body = F.array(*[F.when(slot == F.lit(i), F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(width)])

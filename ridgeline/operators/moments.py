@@ -189,7 +189,7 @@ def merge_moments(
     """
     dim = width + 1
     if not stored:
-        partials = materialize(partials)
+        partials = materialize(partials, durable=True)
     # A group held by one task is already merged; only groups spread over
     # several tasks go through the exploded merge.
     parts_per_group = partials.groupBy(GROUP).agg(F.count(F.lit(1)).alias("__parts"))

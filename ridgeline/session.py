@@ -49,15 +49,17 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(base, "ridgeline", job, uuid.uuid4().hex)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small table once and cut its lineage.
-
-    Uses a reliable checkpoint in the shared checkpoint folder when the session
-    names one (it survives executor loss); otherwise the table is persisted to
-    memory and disk and recomputed from lineage if lost.
+def materialize(df: DataFrame, durable: bool = False) -> DataFrame:
+    """Compute a small table once for reuse.
+
+    ``durable`` tables (costly to recompute, e.g. moments reduced from a full
+    scan) are written as a reliable checkpoint in the shared checkpoint folder
+    when the session names one, so losing an executor does not mean rescanning
+    the input.  Other tables are persisted to memory and disk and recomputed
+    from lineage if an executor is lost.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark):
+    if durable and checkpoint_dir(spark):
         # Persist first so writing the checkpoint does not compute the plan a second time.
         df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
