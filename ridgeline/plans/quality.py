@@ -7,6 +7,8 @@ read once whatever the number of columns profiled.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,7 @@ from ridgeline.functions import columns as C
 from ridgeline.operators.features import encoded_name, one_hot_columns
 from ridgeline.operators.prepare import prepare_impressions
 from ridgeline.plans.common import load_impressions
+from ridgeline.session import work_dir
 from ridgeline.sources.tables import read_table, to_epoch_ms
 from ridgeline.spec import CREATED_TIME, EVENT_TIME, FeatureSpec
 
@@ -107,17 +110,20 @@ def split_valid(raw: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, DataFrame
     return clean, bad
 
 
-def validate_impressions(
-    spark: SparkSession, table_dir: str, clean_path: str | None = None, quarantine_path: str | None = None
-) -> DataFrame:
-    """Rows failing the checks the jobs rely on, with reasons; optionally writes both outputs."""
+def validate_impressions(spark: SparkSession, table_dir: str, root: str | None = None) -> DataFrame:
+    """Check impressions, write passing rows to ``clean`` and failing rows with reasons to ``quarantine``.
+
+    The schema check fails the job before any row is read.  Both tables go
+    under ``root`` (a fresh folder under the session's shared folder by
+    default); the quarantined rows are returned.
+    """
     raw, spec = load_impressions(spark, table_dir)
     clean, bad = split_valid(raw, spec)
-    if clean_path:
-        clean.write.mode("overwrite").parquet(clean_path)
-    if quarantine_path:
-        bad.write.mode("overwrite").parquet(quarantine_path)
-    return bad.select("instanceId_userId", "instanceId_objectId", EVENT_TIME, "date", "reasons")
+    root = root or work_dir(spark, "validate_impressions")
+    clean.write.mode("error").parquet(os.path.join(root, "clean"))
+    bad.write.mode("error").parquet(os.path.join(root, "quarantine"))
+    out = spark.read.parquet(os.path.join(root, "quarantine"))
+    return out.select("instanceId_userId", "instanceId_objectId", EVENT_TIME, "date", "reasons")
 
 
 def column_null_profile(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators.prepare import prepare_impressions
@@ -57,23 +58,26 @@ def train_day(
     day: str | dt.date = DEFAULT_DAY,
     scaler: str = "standard",
     preview_rows: int = 10,
+    report: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Fit the ridge model on one filed day and report coefficients, RMSE and R².
 
     Late-filed rows count on their filed day and repeats count as often as they
-    occur.  ``n_columns`` is the prepared table's width.  The job also logs a
-    preview of the feature vectors and the fit's diagnostics; a day without
-    rows is an error.
+    occur.  ``n_columns`` is the prepared table's width.  A day without rows is
+    an error.  The job also reports ``preview_rows`` transformed rows (feature
+    vector and one-hot columns) and the fit's diagnostics (iterations and
+    objective history) through ``report``, the module's logger by default.
     """
     reports, width = _day_reports(spark, table_dir, str(to_date(day)), scaler)
     reports = _require_rows(reports, f"day {day}")
-    if preview_rows > 0 and log.isEnabledFor(logging.INFO):
+    if preview_rows > 0:
         from ridgeline.plans.features import preview_features
 
+        emit = report or log.info
         for row in preview_features(spark, table_dir, day, preview_rows, scaler).collect():
-            log.info("preview %s", row.asDict())
+            emit(f"preview {row.asDict()}")
         for row in reports.select("iterations", "objective_history").collect():
-            log.info("iterations %s objective history %s", row.iterations, row.objective_history)
+            emit(f"numIterations {row.iterations} objectiveHistory {row.objective_history}")
     return reports.select(
         "day", F.lit(width).alias("n_columns"), "n_rows", *REPORT_COLUMNS
     )
@@ -154,3 +158,38 @@ def windowed_regression(
         "n_rows",
         *REPORT_COLUMNS,
     )
+
+
+def coefficient_drift(spark: SparkSession, table_dir: str, scaler: str = "standard") -> DataFrame:
+    """How far each filed day's model moved from the previous day's.
+
+    Per day with a fit and an earlier day: the L2 distance between the two
+    coefficient vectors, their cosine similarity (null when either is all
+    zeros), the intercept change and both R² values.  The fits come from
+    ``daily_regression``; the comparison runs over one small row per day.
+    """
+    fits = daily_regression(spark, table_dir, scaler).select("day", "coefficients", "intercept", "r2")
+    order = Window.orderBy("day")
+    paired = fits.select(
+        "day",
+        "coefficients",
+        "intercept",
+        "r2",
+        F.lag("day").over(order).alias("previous_day"),
+        F.lag("coefficients").over(order).alias("prev"),
+        F.lag("intercept").over(order).alias("prev_intercept"),
+        F.lag("r2").over(order).alias("previous_r2"),
+    ).where(F.col("previous_day").isNotNull())
+    dot = F.aggregate(F.zip_with("coefficients", "prev", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    sq = F.aggregate(F.zip_with("coefficients", "prev", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
+    norm_a = F.sqrt(F.aggregate("coefficients", F.lit(0.0), lambda acc, x: acc + x * x))
+    norm_b = F.sqrt(F.aggregate("prev", F.lit(0.0), lambda acc, x: acc + x * x))
+    return paired.select(
+        "day",
+        "previous_day",
+        F.sqrt(sq).alias("l2_distance"),
+        F.when((norm_a > 0) & (norm_b > 0), dot / (norm_a * norm_b)).alias("cosine_similarity"),
+        (F.col("intercept") - F.col("prev_intercept")).alias("intercept_change"),
+        "r2",
+        "previous_r2",
+    )

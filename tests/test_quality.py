@@ -36,3 +36,10 @@ def test_dedupe_is_idempotent(spark, odd):
     once = quality.dedupe_impressions(spark, odd)
     assert once.count() == once.dropDuplicates().count()
     assert once.count() < spark.read.parquet(f"{odd}/impressions.parquet").count()
+
+
+def test_validate_writes_clean_and_quarantine(spark, odd, scratch):
+    bad = quality.validate_impressions(spark, odd, root=scratch).count()
+    clean = spark.read.parquet(f"{scratch}/clean").count()
+    assert bad + clean == spark.read.parquet(f"{odd}/impressions.parquet").count()
+    assert spark.read.parquet(f"{scratch}/clean").columns == spark.read.parquet(f"{odd}/impressions.parquet").columns
