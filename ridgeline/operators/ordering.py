@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridgeline.session import join_small
+from ridgeline.session import join_small, materialize
 
 _PART_BITS = 33
 
@@ -22,8 +22,9 @@ def with_positions(df: DataFrame, order: list[Column], out: str = "position") ->
     ``order`` should be total (end with enough tiebreak columns) for the
     positions of tied rows to be repeatable.
     """
+    # The sorted rows are kept once so partition counts and row indexes come from the same partitioning.
     ordered = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("__pid", F.shiftright(F.col("__mid"), _PART_BITS))
+    ordered = materialize(ordered.withColumn("__pid", F.shiftright(F.col("__mid"), _PART_BITS)))
     counts = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
     offsets = counts.select(
         "__pid",
