@@ -22,9 +22,10 @@ def with_positions(df: DataFrame, order: list[Column], out: str = "position") ->
     ``order`` should be total (end with enough tiebreak columns) for the
     positions of tied rows to be repeatable.
     """
-    # The sorted rows are kept once so partition counts and row indexes come from the same partitioning.
+    # The sorted rows are written once (a checkpoint in the shared folder, not executor memory) so
+    # partition counts and row indexes come from the same partitioning.
     ordered = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
-    ordered = materialize(ordered.withColumn("__pid", F.shiftright(F.col("__mid"), _PART_BITS)))
+    ordered = materialize(ordered.withColumn("__pid", F.shiftright(F.col("__mid"), _PART_BITS)), durable=True)
     counts = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
     offsets = counts.select(
         "__pid",
