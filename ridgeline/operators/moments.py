@@ -183,22 +183,35 @@ def merge_moments(
     """Merge partials into one row per group: n, mean, min, max and the upper triangle of M.
 
     ``tri`` holds the centered co-moments ``M[i, j]`` for ``i <= j`` in row-major
-    order over the ``width + 1`` dimensions (features, then the label).  The
-    partials are materialized once (they are small next to the rows) because
-    both merge steps read them; ``stored`` says they already come from a table.
+    order over the ``width + 1`` dimensions (features, then the label).
+
+    Groups take one of three paths by their number of partials: one partial is
+    already the answer; up to ``task_merge_max`` partials are merged inside one
+    task; more are merged by ``merge_spread``.  The partials are checkpointed
+    once (``stored`` says they already come from a table) since several steps
+    read them.
     """
     dim = width + 1
     if not stored:
         partials = materialize(partials, durable=True)
-    # A group held by one task is already merged; only groups spread over
-    # several tasks go through the exploded merge.
     parts_per_group = partials.groupBy(GROUP).agg(F.count(F.lit(1)).alias("__parts"))
     counted = join_small(partials, parts_per_group, GROUP, bytes_per_row=24)
     cols = [GROUP, "n", "mean", "mn", "mx", "tri"]
     single = counted.where(F.col("__parts") == 1).select(*cols)
     few = counted.where((F.col("__parts") > 1) & (F.col("__parts") <= task_merge_max)).select(*cols)
     few = few.groupBy(GROUP).applyInPandas(_merge_in_task(dim), _MERGED_SCHEMA)
-    partials = counted.where(F.col("__parts") > task_merge_max).drop("__parts")
+    many = merge_spread(counted.where(F.col("__parts") > task_merge_max).select(*cols), dim)
+    return single.unionByName(few).unionByName(many)
+
+
+def merge_spread(partials: DataFrame, dim: int) -> DataFrame:
+    """Chan merge as distributed aggregations, for groups with any number of partials.
+
+    First the group's count, mean, min and max per slot; then every partial's
+    co-moment entries, shifted to the group mean, are summed per (group, entry).
+    No task holds more than one partial or one group's ``dim * (dim + 1) / 2``
+    entries.
+    """
     e = partials.select(GROUP, "n", F.posexplode(F.arrays_zip("mean", "mn", "mx")).alias("k", "v"))
     per_slot = e.groupBy(GROUP, "k").agg(
         F.sum("n").alias("n"),
@@ -223,8 +236,7 @@ def merge_moments(
     )
     tri = cells.groupBy(GROUP, "k").agg(F.sum("v").alias("v"))
     tri = tri.groupBy(GROUP).agg(*_collect_ordered(tri, "k", ["v"])).withColumnRenamed("v", "tri")
-    merged = first.join(tri, GROUP).select(*cols)
-    return single.unionByName(few).unionByName(merged)
+    return first.join(tri, GROUP).select(GROUP, "n", "mean", "mn", "mx", "tri")
 
 
 def group_moments(df: DataFrame, group: str, vec: str, label: str, width: int) -> DataFrame:
