@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridgeline.operators import messages as M
 from ridgeline.operators.prepare import prepare_impressions
 from ridgeline.plans.common import load_impressions
-from ridgeline.session import work_dir
+from ridgeline.session import spread, work_dir
 from ridgeline.sources.messages import Topic, write_messages
 from ridgeline.sources.tables import read_spec, read_table, slice_bounds, to_epoch_ms
 from ridgeline.spec import EVENT_TIME
@@ -95,6 +95,11 @@ def _records(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "feed_messages")
 
 
+def _records_to_parse(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Records spread over the session's cores: JSON parsing dominates these queries."""
+    return spread(_records(spark, table_dir))
+
+
 def unpack_messages(spark: SparkSession, table_dir: str) -> DataFrame:
     """One typed row per object of every usable record; rejected records yield no rows."""
     spec = read_spec(spark, table_dir)
@@ -111,7 +116,7 @@ def quarantine_messages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def infer_message_schema(spark: SparkSession, table_dir: str) -> DataFrame:
     """Field names seen in any message object with their narrowest type and fill counts."""
-    recs = _records(spark, table_dir).select(F.explode(M.object_fields(F.col("value"))).alias("m"))
+    recs = _records_to_parse(spark, table_dir).select(F.explode(M.object_fields(F.col("value"))).alias("m"))
     fields = recs.select(F.explode("m").alias("field", "v")).select("field", M.variant_type_class(F.col("v")).alias("t"))
     agg = fields.groupBy("field").agg(
         F.count(F.lit(1)).alias("n_objects"),
@@ -135,7 +140,7 @@ def _shape_columns():
 def message_shapes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Bytes, rows and distinct field names of every record."""
     _, _, n_rows, n_fields = _shape_columns()
-    return _records(spark, table_dir).select(
+    return _records_to_parse(spark, table_dir).select(
         "topic", "partition", "offset",
         F.octet_length("value").cast("long").alias("value_bytes"),
         n_rows.cast("int").alias("n_rows"),
