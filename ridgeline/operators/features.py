@@ -10,6 +10,8 @@ statistics table is proven small.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -151,11 +153,20 @@ def assemble_features(df: DataFrame, spec: FeatureSpec, scaled: str = SCALED_VEC
     return df.withColumn(out, F.concat(*parts))
 
 
-def featurize(prepared: DataFrame, spec: FeatureSpec, key: str | list[str], scaler: str = "standard") -> DataFrame:
-    """Fit and apply one-hot -> assemble -> L2 normalize -> scale (per ``key``) -> assemble."""
+Scaler = Callable[[DataFrame, "str | list[str]", int], DataFrame]
+
+
+def featurize(
+    prepared: DataFrame, spec: FeatureSpec, key: str | list[str], scaler: str | Scaler = "standard"
+) -> DataFrame:
+    """Fit and apply one-hot -> assemble -> L2 normalize -> scale (per ``key``) -> assemble.
+
+    ``scaler`` is ``"standard"``, ``"minmax"`` or a caller's own step: a function
+    of (rows, key, width) that adds ``features_scaled`` from ``features_norm``.
+    """
     width = len(spec.numeric)
     df = one_hot_columns(prepared, spec)
     df = assemble_numeric(df, spec)
     df = normalize_rows(df, width)
-    df = scale_columns(df, key, width, scaler)
+    df = scaler(df, key, width) if callable(scaler) else scale_columns(df, key, width, scaler)
     return assemble_features(df, spec)

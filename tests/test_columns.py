@@ -99,3 +99,15 @@ def test_numeric_assembly_rejects_null(spark, sf001):
     df = spark.createDataFrame([row], ", ".join(f"`{c}` double" for c in spec.numeric))
     with pytest.raises(Exception, match="null or NaN"):
         FX.assemble_numeric(df, spec).collect()
+
+
+def test_featurize_accepts_a_callers_scaler(spark, sf001):
+    from ridgeline.plans.common import load_prepared
+
+    prepared, spec = load_prepared(spark, sf001)
+
+    def unscaled(df, key, width):
+        return df.withColumn(FX.SCALED_VECTOR, F.col(FX.NORMALIZED_VECTOR))
+
+    rows = FX.featurize(prepared, spec, "date", unscaled).select(FX.FEATURES, FX.NORMALIZED_VECTOR).collect()
+    assert all(r.features[32:] == r.features_norm for r in rows) and all(len(r.features) == 179 for r in rows)
