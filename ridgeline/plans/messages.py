@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridgeline.operators import messages as M
 from ridgeline.operators.prepare import prepare_impressions
 from ridgeline.plans.common import load_impressions
-from ridgeline.session import spread, work_dir
+from ridgeline.session import materialize, spread, work_dir
 from ridgeline.sources.messages import Topic, write_messages
 from ridgeline.sources.tables import read_spec, read_table, slice_bounds, to_epoch_ms
 from ridgeline.spec import EVENT_TIME
@@ -69,9 +69,10 @@ def publish_slices(
     """Export job: one JSON-array message per non-empty slice from ``start`` to ``end`` inclusive.
 
     Slices count from ``start``; rows are taken by event time whatever day they
-    are filed under.  Messages are written to ``topic`` (a Kafka topic, or a
-    folder of record files under the session's checkpoint folder by default)
-    and the written messages are returned.
+    are filed under.  Each message is published as a (key, value) record to
+    ``topic`` (a Kafka topic, or a folder of record files under the session's
+    shared folder by default); a failed write fails the job.  The published
+    messages are returned with their slice start and row count.
     """
     s, stop, _ = slice_bounds(start, end, step_ms)
     msgs = M.pack_chunks(_message_rows(spark, table_dir, s, stop), _slice_key(s, step_ms), None)
@@ -84,11 +85,10 @@ def publish_slices(
     )
     if topic is None:
         topic = Topic(TOPIC, path=os.path.join(work_dir(spark, "publish_slices"), "records"))
-    if topic.is_kafka:
-        write_messages(out, topic)
-        return out
-    out.write.mode("error").parquet(topic.path)
-    return spark.read.parquet(topic.path)
+    # Built once; the (key, value) records are published from the same rows that are returned.
+    out = materialize(out, durable=True)
+    write_messages(out, topic, mode="error")
+    return out
 
 
 def _records(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridgeline.operators import messages as M
 from ridgeline.plans import messages as plans
 from ridgeline.plans.common import load_prepared
+from ridgeline.sources.messages import Topic
 from ridgeline.sources.tables import read_spec
 from ridgeline.spec import EVENT_TIME, INT_COLUMNS, LABEL
 
@@ -109,3 +110,11 @@ def test_publish_slices_keeps_rows_across_midnight(spark, sf01):
     assert all(k in ("2018-02-01 23:59:58", "2018-02-02 00:00:03") for k in starts)
     with pytest.raises(ValueError):
         plans.publish_slices(spark, sf01, start="2018-02-02 00:00:00", end="2018-02-01 00:00:00")
+
+
+def test_publish_writes_key_value_records(spark, sf01, scratch):
+    topic = Topic("impression_slices", path=f"{scratch}/records")
+    out = plans.publish_slices(spark, sf01, topic=topic).collect()
+    written = spark.read.parquet(f"{scratch}/records")
+    assert written.columns == ["key", "value"]
+    assert sorted((r.key, r.value) for r in written.collect()) == sorted((r.key, r.value) for r in out)
