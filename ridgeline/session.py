@@ -1,8 +1,9 @@
 """Session-level helpers: the shared work folder and size-checked joins of small tables.
 
 Jobs that must persist intermediate tables, stream checkpoints or reports use a
-folder under the cluster's shared ``spark.checkpoint.dir``; they never fall
-back to a machine-local temporary folder.
+folder under the cluster's shared ``spark.checkpoint.dir`` (or, when none is
+set, the session's warehouse folder); they never use a machine-local
+temporary folder.
 """
 
 from __future__ import annotations
