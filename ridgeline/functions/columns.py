@@ -91,17 +91,22 @@ def _sql_text(v: str) -> str:
     return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def vocabulary_index(value: Column | str, vocabulary: Sequence[str]) -> Column:
+def vocabulary_index(value: Column | str, vocabulary: Sequence[str], null_index: int | None = None) -> Column:
     """0-based position of the value in ``vocabulary``, else ``len(vocabulary)``.
 
     Matching is exact text matching; non-string columns match by their decimal
-    text.  Null and unknown values both get the unknown index.
+    text.  Null gets the unknown index too, unless ``null_index`` names another.
     """
+    unknown = len(vocabulary)
+    null_as = unknown if null_index is None else null_index
     if isinstance(value, str):
+        c = _sql_name(value)
         branches = " ".join(f"WHEN {_sql_text(v)} THEN {i}" for i, v in enumerate(vocabulary))
-        return F.expr(f"CAST(CASE CAST({_sql_name(value)} AS STRING) {branches} ELSE {len(vocabulary)} END AS INT)")
+        return F.expr(
+            f"CAST(CASE WHEN {c} IS NULL THEN {null_as} ELSE CASE CAST({c} AS STRING) {branches} ELSE {unknown} END END AS INT)"
+        )
     text = value.cast("string")
-    expr = F.lit(len(vocabulary))
+    expr = F.when(value.isNull(), F.lit(null_as)).otherwise(F.lit(unknown))
     for i in reversed(range(len(vocabulary))):
         expr = F.when(text == F.lit(vocabulary[i]), F.lit(i)).otherwise(expr)
     return expr.cast("int")

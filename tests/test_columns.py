@@ -50,6 +50,10 @@ def test_vocabulary_index_exact_match_and_unknowns(spark):
     ints = spark.createDataFrame([(3,), (14,), (0,), (None,)], "c int")
     got = [r[0] for r in ints.select(C.vocabulary_index("c", ["3", "6", "7", "8", "14"])).collect()]
     assert got == [0, 4, 5, 5]
+    got = [r[0] for r in ints.select(C.vocabulary_index("c", ["3", "6", "7", "8", "14"], null_index=0)).collect()]
+    assert got == [0, 4, 5, 0]
+    col_form = [r[0] for r in df.select(C.vocabulary_index(F.col("c"), ["Post", "Photo", "Video"])).collect()]
+    assert col_form == [0, 2, 3, 3, 3]
 
 
 def test_fill_numeric_nulls_touches_only_numbers(spark):
