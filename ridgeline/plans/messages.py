@@ -65,9 +65,13 @@ def publish_slices(
     end: str = "2018-02-01 03:05:00",
     step_ms: int = 1000,
     topic: Topic | None = None,
+    key: str | None = None,
 ) -> DataFrame:
     """Export job: one JSON-array message per non-empty slice from ``start`` to ``end`` inclusive.
 
+    Records are keyed by their slice start (``yyyy-MM-dd HH:mm:ss``) so slices
+    spread over topic partitions; ``key`` sets one constant key instead.
+
     Slices count from ``start``; rows are taken by event time whatever day they
     are filed under.  Each message is published as a (key, value) record to
     ``topic`` (a Kafka topic, or a folder of record files under the session's
@@ -80,7 +84,7 @@ def publish_slices(
     out = msgs.select(
         F.timestamp_millis(start_ms).alias("slice_start"),
         "n_rows",
-        M.slice_text(start_ms).alias("key"),
+        (M.slice_text(start_ms) if key is None else F.lit(key)).alias("key"),
         "value",
     )
     if topic is None:
