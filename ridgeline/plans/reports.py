@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.session import path_exists, work_dir
@@ -37,18 +37,16 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def replay_report_log(log: DataFrame, path: str) -> None:
-    """Apply a log of report writes to the partitioned table in ``written_at`` order.
+    """Apply a log of report writes to the partitioned table as if written in ``written_at`` order.
 
-    Writes to different keys commute, so the log is applied in rounds: round
-    ``r`` holds every key's ``r``-th write, and each round is one distributed
-    write replacing its partitions.  The number of rounds is the largest number
-    of writes of any single key, not the number of rows.
+    Each write replaces its key's partition, so replaying the log in order
+    leaves exactly each key's last write.  The log is therefore reduced to
+    those writes first (one aggregation with map-side combine, so a key written
+    very often costs no more than any other) and written once, replacing only
+    the partitions it holds.
     """
-    w = Window.partitionBy(*REPORT_KEY).orderBy("written_at")
-    ranked = log.select(*REPORT_COLUMNS).dropDuplicates().withColumn("__round", F.row_number().over(w))
-    rounds = ranked.agg(F.max("__round")).first()[0] or 0
-    for r in range(1, rounds + 1):
-        write_report_partitions(ranked.where(F.col("__round") == r).drop("__round"), path)
+    last = log.groupBy(*REPORT_KEY).agg(F.max_by(F.struct(*REPORT_COLUMNS), F.col("written_at")).alias("r"))
+    write_report_partitions(last.select("r.*"), path)
 
 
 def report_sink(spark: SparkSession, table_dir: str, path: str | None = None) -> DataFrame:

@@ -43,3 +43,16 @@ def test_validate_writes_clean_and_quarantine(spark, odd, scratch):
     clean = spark.read.parquet(f"{scratch}/clean").count()
     assert bad + clean == spark.read.parquet(f"{odd}/impressions.parquet").count()
     assert spark.read.parquet(f"{scratch}/clean").columns == spark.read.parquet(f"{odd}/impressions.parquet").columns
+
+
+def test_report_sink_keeps_last_write_and_replay_is_idempotent(spark, sf01, scratch):
+    from ridgeline.plans import reports
+
+    path = f"{scratch}/reports"
+    first = reports.report_sink(spark, sf01, path=path)
+    log = spark.read.parquet(f"{sf01}/fit_reports.parquet")
+    latest = log.groupBy("run_id", "batch_id").agg({"written_at": "max"}).collect()
+    got = {(r.run_id, r.batch_id): r.written_at for r in first.collect()}
+    assert got == {(r.run_id, r.batch_id): r["max(written_at)"] for r in latest}
+    again = reports.report_sink(spark, sf01, path=path).count()
+    assert again == len(latest)
