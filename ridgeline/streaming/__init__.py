@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs and their durable per-window fit state."""
