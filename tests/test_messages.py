@@ -118,3 +118,11 @@ def test_publish_writes_key_value_records(spark, sf01, scratch):
     written = spark.read.parquet(f"{scratch}/records")
     assert written.columns == ["key", "value"]
     assert sorted((r.key, r.value) for r in written.collect()) == sorted((r.key, r.value) for r in out)
+
+
+def test_unpacked_rows_are_typed_like_prepared_rows(spark, sf001):
+    from ridgeline.plans import preparation
+
+    prepared = {f.name: f.dataType for f in preparation.select_by_role(spark, sf001).schema.fields}
+    unpacked = {f.name: f.dataType for f in plans.unpack_messages(spark, sf001).schema.fields}
+    assert all(unpacked[name] == dtype for name, dtype in prepared.items())
