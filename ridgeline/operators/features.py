@@ -37,11 +37,21 @@ def one_hot_columns(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     return df.withColumns({encoded_name(c.name): one_hot(c.name, c.width) for c in spec.categoricals})
 
 
+def _numeric_terms(spec: FeatureSpec) -> list[str]:
+    return [f"CAST(`{c}` AS DOUBLE)" for c in spec.numeric]
+
+
+def _invalid_numeric(spec: FeatureSpec) -> str:
+    return " OR ".join(f"{x} IS NULL OR isnan({x})" for x in _numeric_terms(spec))
+
+
 def numeric_array(spec: FeatureSpec) -> Column:
     """The numeric columns in catalogue order as one array of doubles; null or NaN fails."""
-    arr = F.expr("array(" + ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in spec.numeric) + ")")
-    bad = F.exists(arr, lambda x: x.isNull() | F.isnan(x))
-    return F.when(bad, F.raise_error(F.lit("null or NaN in a numeric feature")).cast("array<double>")).otherwise(arr)
+    terms = _numeric_terms(spec)
+    return F.expr(
+        f"CASE WHEN {_invalid_numeric(spec)} THEN CAST(raise_error('null or NaN in a numeric feature') AS ARRAY<DOUBLE>) "
+        f"ELSE array({', '.join(terms)}) END"
+    )
 
 
 def assemble_numeric(df: DataFrame, spec: FeatureSpec, out: str = NUMERIC_VECTOR) -> DataFrame:
@@ -89,6 +99,22 @@ def normalize_rows(df: DataFrame, width: int, src: str = NUMERIC_VECTOR, out: st
     return df.withColumn(out, normalized(F.col(src), p))
 
 
+def normalized_numeric(df: DataFrame, spec: FeatureSpec, out: str = NORMALIZED_VECTOR) -> DataFrame:
+    """The numeric columns as one L2-normalized array, straight from the columns.
+
+    Same values as ``assemble_numeric`` followed by ``normalize_rows`` (same
+    summation order), written as plain arithmetic so it compiles into the
+    stage's generated code: the norm is one projection, the division the next,
+    so the norm is computed once per row.  Null or NaN fails, as in assembly.
+    """
+    terms = _numeric_terms(spec)
+    squares = " + ".join(f"{x} * {x}" for x in terms)
+    norm = f"CASE WHEN {_invalid_numeric(spec)} THEN CAST(raise_error('null or NaN in a numeric feature') AS DOUBLE) ELSE sqrt({squares}) END"
+    with_norm = df.selectExpr("*", f"{norm} AS __norm")
+    scaled = f"CASE WHEN __norm = 0 THEN array({', '.join(terms)}) ELSE array({', '.join(f'{x} / __norm' for x in terms)}) END"
+    return with_norm.selectExpr("*", f"{scaled} AS {out}").drop("__norm")
+
+
 def slot_statistics(df: DataFrame, key: str | list[str], vec: str, width: int) -> DataFrame:
     """Per group: row count and per-slot mean, sample standard deviation, min and max.
 
@@ -165,8 +191,6 @@ def featurize(
     of (rows, key, width) that adds ``features_scaled`` from ``features_norm``.
     """
     width = len(spec.numeric)
-    df = one_hot_columns(prepared, spec)
-    df = assemble_numeric(df, spec)
-    df = normalize_rows(df, width)
+    df = normalized_numeric(one_hot_columns(prepared, spec), spec)
     df = scaler(df, key, width) if callable(scaler) else scale_columns(df, key, width, scaler)
     return assemble_features(df, spec)

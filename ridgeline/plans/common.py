@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.operators.features import (
-    NORMALIZED_VECTOR,
-    assemble_numeric,
-    encoded_name,
-    normalize_rows,
-    one_hot_columns,
-)
+from ridgeline.operators.features import NORMALIZED_VECTOR, encoded_name, normalized_numeric, one_hot_columns
 from ridgeline.operators.moments import GROUP, group_moments
 from ridgeline.operators.prepare import prepare_impressions
 from ridgeline.operators.ridge import solve_groups
@@ -37,9 +31,7 @@ def design_vector(df: DataFrame, spec: FeatureSpec, keep: list[str | Column]) ->
 
     Scaling is left to the solver, which applies it to the group's moments.
     """
-    df = one_hot_columns(df, spec)
-    df = assemble_numeric(df, spec)
-    df = normalize_rows(df, len(spec.numeric))
+    df = normalized_numeric(one_hot_columns(df, spec), spec)
     vec = F.concat(*[F.col(encoded_name(c.name)) for c in spec.categoricals], F.col(NORMALIZED_VECTOR))
     return df.select(*keep, vec.alias(DESIGN), F.col(LABEL))
 
