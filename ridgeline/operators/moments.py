@@ -194,14 +194,19 @@ def merge_moments(
     dim = width + 1
     if not stored:
         partials = materialize(partials, durable=True)
-    parts_per_group = partials.groupBy(GROUP).agg(F.count(F.lit(1)).alias("__parts"))
+    parts_per_group = materialize(partials.groupBy(GROUP).agg(F.count(F.lit(1)).alias("__parts")))
+    # The largest part count (one number from a small table) says which merge paths have work.
+    most = parts_per_group.agg(F.max("__parts")).first()[0] or 0
     counted = join_small(partials, parts_per_group, GROUP, bytes_per_row=24)
     cols = [GROUP, "n", "mean", "mn", "mx", "tri"]
-    single = counted.where(F.col("__parts") == 1).select(*cols)
-    few = counted.where((F.col("__parts") > 1) & (F.col("__parts") <= task_merge_max)).select(*cols)
-    few = few.groupBy(GROUP).applyInPandas(_merge_in_task(dim), _MERGED_SCHEMA)
-    many = merge_spread(counted.where(F.col("__parts") > task_merge_max).select(*cols), dim)
-    return single.unionByName(few).unionByName(many)
+    merged = counted.where(F.col("__parts") == 1).select(*cols)
+    if most > 1:
+        few = counted.where((F.col("__parts") > 1) & (F.col("__parts") <= task_merge_max)).select(*cols)
+        merged = merged.unionByName(few.groupBy(GROUP).applyInPandas(_merge_in_task(dim), _MERGED_SCHEMA))
+    if most > task_merge_max:
+        many = counted.where(F.col("__parts") > task_merge_max).select(*cols)
+        merged = merged.unionByName(merge_spread(many, dim))
+    return merged
 
 
 def merge_spread(partials: DataFrame, dim: int) -> DataFrame:
