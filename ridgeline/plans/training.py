@@ -59,6 +59,7 @@ def train_day(
     scaler: str = "standard",
     preview_rows: int = 10,
     report: Callable[[str], None] | None = None,
+    solver: str = "direct",
 ) -> DataFrame:
     """Fit the ridge model on one filed day and report coefficients, RMSE and R².
 
@@ -67,8 +68,9 @@ def train_day(
     an error.  The job also reports ``preview_rows`` transformed rows (feature
     vector and one-hot columns) and the fit's diagnostics (iterations and
     objective history) through ``report``, the module's logger by default.
+    ``solver`` is ``direct`` or ``cg`` (conjugate gradients, at most 100 steps).
     """
-    reports, width = _day_reports(spark, table_dir, str(to_date(day)), scaler)
+    reports, width = _day_reports(spark, table_dir, str(to_date(day)), scaler, solver)
     reports = _require_rows(reports, f"day {day}")
     if preview_rows > 0:
         from ridgeline.plans.features import preview_features
@@ -130,9 +132,9 @@ def training_diagnostics(spark: SparkSession, table_dir: str, day: str | dt.date
     )
 
 
-def daily_regression(spark: SparkSession, table_dir: str, scaler: str = "standard") -> DataFrame:
+def daily_regression(spark: SparkSession, table_dir: str, scaler: str = "standard", solver: str = "direct") -> DataFrame:
     """One independent fit per filed day over every day of impressions."""
-    reports, width = _day_reports(spark, table_dir, None, scaler)
+    reports, width = _day_reports(spark, table_dir, None, scaler, solver)
     return reports.select("day", F.lit(width).alias("n_columns"), "n_rows", *REPORT_COLUMNS)
 
 
@@ -142,6 +144,7 @@ def windowed_regression(
     width_ms: int = DAY_MS,
     origin: str | int = 0,
     scaler: str = "standard",
+    solver: str = "direct",
 ) -> DataFrame:
     """One independent fit per event-time window ``[origin + k w, origin + (k + 1) w)``.
 
@@ -151,7 +154,7 @@ def windowed_regression(
     origin_ms = to_epoch_ms(origin)
     raw, spec = load_impressions(spark, table_dir)
     prepared = prepare_impressions(raw.where(F.col(EVENT_TIME).isNotNull()), spec)
-    fits = fit_by_group(prepared, spec, window_key(width_ms, origin_ms), scaler=scaler)
+    fits = fit_by_group(prepared, spec, window_key(width_ms, origin_ms), scaler=scaler, solver=solver)
     return fits.select(
         window_start(width_ms, origin_ms).alias("window_start"),
         window_end(width_ms, origin_ms).alias("window_end"),
