@@ -105,3 +105,21 @@ def test_windowed_features_match_window_fit_rows(spark, sf01):
     assert all(len(r.features) == 179 for r in rows)
     starts = {r.window_start for r in rows}
     assert all(s.hour == 0 and s.minute == 0 for s in starts)
+
+
+def test_slices_cross_midnight_and_count_from_start(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    # Times set for the test: one row at 00:00:01 on the next day, one at 00:00:03, one before the start.
+    base = spark.read.parquet(f"{sf001}/impressions.parquet").limit(1)
+    start = 1517529598000  # 2018-02-01 23:59:58 UTC
+    rows = base.select(*[c for c in base.columns if c != "audit_timestamp"], F.explode(F.array(
+        F.lit(start + 3000), F.lit(start + 5000), F.lit(start - 1)
+    )).alias("audit_timestamp")).select(*base.columns)
+    rows.write.parquet(f"{scratch}/impressions.parquet")
+    one = preparation.tumbling_slices(spark, scratch, start="2018-02-01 23:59:58", end="2018-02-02 00:00:01", step_ms=5000)
+    assert sorted((r.audit_timestamp - start, r.slice_index) for r in one.collect()) == [(3000, 0)]
+    two = preparation.tumbling_slices(spark, scratch, start="2018-02-01 23:59:58", end="2018-02-02 00:00:03", step_ms=5000)
+    assert sorted((r.audit_timestamp - start, r.slice_index) for r in two.collect()) == [(3000, 0), (5000, 1)]
+    scanned = preparation.scan_day_range(spark, scratch, start="2018-02-01 23:59:58", end="2018-02-02 00:00:03", step_ms=5000)
+    assert scanned.count() == 2
