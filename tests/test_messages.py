@@ -70,6 +70,8 @@ def test_classification_of_made_up_records(spark, sf001):
         ("string", json.dumps([as_string])),
         ("missing", json.dumps([missing])),
         ("null", None),
+        ("null_element", "[null]"),
+        ("string_element", '["x", ' + json.dumps(good) + "]"),
         # A bare NaN token is not JSON, so the whole record does not parse.
         ("nan", json.dumps([good]).replace('"audit_pos": 1', '"audit_pos": NaN')),
     ]
@@ -78,6 +80,7 @@ def test_classification_of_made_up_records(spark, sf001):
     assert got == {
         "usable": None, "empty": None, "truncated": "not_json", "bare": "not_array", "scalar": "bad_object",
         "label": "bad_label", "string": "bad_field", "missing": "bad_field", "null": "not_json", "nan": "not_json",
+        "null_element": "bad_object", "string_element": "bad_object",
     }
     rows = M.usable_rows(M.decode_records(df, spec), spec, ["name"]).collect()
     assert sorted((r.name, r.position) for r in rows) == [("usable", 0), ("usable", 1)]
