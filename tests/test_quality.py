@@ -56,3 +56,15 @@ def test_report_sink_keeps_last_write_and_replay_is_idempotent(spark, sf01, scra
     assert got == {(r.run_id, r.batch_id): r["max(written_at)"] for r in latest}
     again = reports.report_sink(spark, sf01, path=path).count()
     assert again == len(latest)
+
+
+@pytest.mark.parametrize("change", ["missing", "mistyped"])
+def test_validate_fails_on_schema_problems(spark, sf001, scratch, change):
+    from pyspark.sql import functions as F
+
+    raw = spark.read.parquet(f"{sf001}/impressions.parquet")
+    broken = raw.drop("user_region") if change == "missing" else raw.withColumn("audit_pos", F.col("audit_pos").cast("string"))
+    broken.write.parquet(f"{scratch}/impressions.parquet")
+    spark.read.parquet(f"{sf001}/feature_catalog.parquet").write.parquet(f"{scratch}/feature_catalog.parquet")
+    with pytest.raises(ValueError, match="expected schema"):
+        quality.validate_impressions(spark, scratch, root=f"{scratch}/out")
