@@ -123,3 +123,15 @@ def test_slices_cross_midnight_and_count_from_start(spark, sf001, scratch):
     assert sorted((r.audit_timestamp - start, r.slice_index) for r in two.collect()) == [(3000, 0), (5000, 1)]
     scanned = preparation.scan_day_range(spark, scratch, start="2018-02-01 23:59:58", end="2018-02-02 00:00:03", step_ms=5000)
     assert scanned.count() == 2
+
+
+def test_rows_to_json_values_decode_to_the_table_values(spark, sf001):
+    cols = ["instanceId_objectId", "audit_timestamp", "feedback", "date", "auditweights_ctr_high", "membership_status"]
+    raw = spark.read.parquet(f"{sf001}/impressions.parquet")
+    objs = [json.loads(r.json) for r in preparation.rows_to_json(spark, sf001).collect()]
+    table = raw.select(*cols).collect()
+    decoded = sorted((tuple(o.get(c) for c in cols) for o in objs), key=repr)
+    expected = sorted(
+        (tuple(v.isoformat() if isinstance(v, dt.date) else v for v in r) for r in table), key=repr
+    )
+    assert decoded == expected
