@@ -31,3 +31,12 @@ def test_time_range_is_pushed(spark, sf001):
     plan = _plan(preparation.tumbling_slices(spark, sf001))
     assert "GreaterThanOrEqual(audit_timestamp,1517454000000)" in plan
     assert "LessThan(audit_timestamp,1517454301000)" in plan
+
+
+def test_day_scan_prunes_date_partitions(spark, sf001, scratch):
+    spark.read.parquet(f"{sf001}/impressions.parquet").write.partitionBy("date").parquet(f"{scratch}/impressions.parquet")
+    day = preparation.scan_day(spark, scratch, "2018-02-01")
+    plan = _plan(day)
+    partition_filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert partition_filters and "2018-02-01" in partition_filters[0]
+    assert day.count() == spark.read.parquet(f"{sf001}/impressions.parquet").where("date = DATE'2018-02-01'").count()
