@@ -12,7 +12,7 @@ within a bucket are documents ordered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.tables import written
@@ -51,7 +51,7 @@ def source_targets(
 
 def mix_sources(
     docs: DataFrame,
-    quality: Column | None = None,
+    quality: DataFrame | None = None,
     seed: int = 17,
     weights: tuple[float, ...] = (3, 1, 2),
     share: float = 1.5,
@@ -59,8 +59,9 @@ def mix_sources(
 ) -> DataFrame:
     """How often each document enters a mix that meets every source's target.
 
-    ``quality`` is the documents' weight in the fractional pass, held between 0.1
-    and 10 (null: 1).  Returns ``doc_id``,
+    ``quality`` holds ``doc_id`` and ``weight``, the documents' weights in the
+    fractional pass, held between 0.1 and 10 (missing or null: 1; of several the
+    highest).  Returns ``doc_id``,
     ``row_key`` (a hash of id and text), ``size`` (words of the text), ``source_size``,
     ``target`` and ``copies``.  A source's last document is taken if at least half
     of it lies within the target, so the total is off by half a document at most.
@@ -69,17 +70,20 @@ def mix_sources(
     a source of its own; repeated rows draw the same key and are told apart by
     their order only; an empty table gives no rows.  Reruns agree.
     """
-    weight = F.lit(1.0) if quality is None else F.coalesce(quality.cast("double"), F.lit(1.0))
-    weight = F.greatest(F.lit(0.1), F.least(F.lit(10.0), weight))
-    row_key = F.xxhash64("doc_id", "text")
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     rows = docs.select(
         F.col("doc_id").cast("long"),
-        row_key.alias("row_key"),
+        F.xxhash64("doc_id", "text").alias("row_key"),
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        (-F.log(uniform) / weight).alias("key"),
-    ).withColumn("bucket", F.floor(F.col("key") / (1 + F.col("key")) * BUCKETS).cast("int"))
+    )
+    weight = F.lit(1.0)
+    if quality is not None:
+        known = quality.groupBy(F.col("doc_id").alias("weighed_id")).agg(F.max("weight").alias("weight"))
+        rows = rows.join(known, F.col("doc_id") == F.col("weighed_id"), "left")
+        weight = F.greatest(F.lit(0.1), F.least(F.lit(10.0), F.coalesce("weight", F.lit(1.0))))
+    rows = rows.select("doc_id", "row_key", "source", "size", (-F.log(uniform) / weight).alias("key"))
+    rows = rows.withColumn("bucket", F.floor(F.col("key") / (1 + F.col("key")) * BUCKETS).cast("int"))
     rows = written(rows, "mixing_sizes")
 
     buckets = rows.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))

@@ -27,18 +27,15 @@ def token_counts(spark: SparkSession, table_dir: str, vocabulary_dir: str | None
     return bpe_count.count_tokens(read_table(spark, table_dir, "documents"), vocabulary_file(WORD_VOCABULARY, vocabulary_dir))
 
 
-def with_quality_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents with ``quality_weight``: 2 for good ones, 0.5 for bad ones, null if unlabelled."""
-    known = labels.groupBy(F.col("doc_id").alias("labelled_id")).agg(F.max("quality").alias("good"))
-    weight = F.when(F.col("good") == 1, 2.0).when(F.col("good") == 0, 0.5).alias("quality_weight")
-    return docs.join(known, F.col("doc_id") == F.col("labelled_id"), "left").select(*(docs[c] for c in docs.columns), weight)
+def quality_weights(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Weights by label: 2 for good documents, 0.5 for bad ones."""
+    good = F.col("quality")
+    return read_table(spark, table_dir, "labels").select("doc_id", F.when(good == 1, 2.0).when(good == 0, 0.5).alias("weight"))
 
 
 def mix_to_targets(spark: SparkSession, table_dir: str) -> DataFrame:
     """How many words of every document enter a mix with weighted sources."""
-    docs = read_table(spark, table_dir, "documents").select("doc_id", "text", "source")
-    weighed = with_quality_weights(docs, read_table(spark, table_dir, "labels"))
-    mix = mixing.mix_sources(weighed, F.col("quality_weight"))
+    mix = mixing.mix_sources(read_table(spark, table_dir, "documents"), quality_weights(spark, table_dir))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
