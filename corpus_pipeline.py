@@ -8,10 +8,9 @@ holds the labels that the classifiers learn from.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridgeline.llm import jaccard_join, mixing, packing, quality_model, toxicity
-from ridgeline.llm.queries import WORD_VOCABULARY, labels_of, vocabulary_file, with_quality_weights
+from ridgeline.llm.queries import WORD_VOCABULARY, labels_of, quality_weights, vocabulary_file
 from ridgeline.llm.tables import written
 from ridgeline.sources.tables import read_table
 
@@ -35,8 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents repeated or left out until every source meets its target."""
-    weighed = with_quality_weights(docs.select("doc_id", "text", "source"), read_table(spark, table_dir, "labels"))
-    return mixing.repeat_documents(docs, mixing.mix_sources(weighed, F.col("quality_weight")))
+    return mixing.repeat_documents(docs, mixing.mix_sources(docs, quality_weights(spark, table_dir)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
