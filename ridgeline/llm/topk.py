@@ -122,7 +122,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, rows_per_block: int
                 bins[query_ids[:, None] == vec_ids] = -1
                 slots = np.arange(len(low))[:, None] * (BINS + 2) + bins + 1
                 counts = np.bincount(slots.ravel(), minlength=len(low) * (BINS + 2)).reshape(len(low), -1)[:, 1:-1]
-                query, found = np.nonzero(counts)
+                # Bins below a block's own k-th score cannot hold the k-th of all.
+                higher = np.cumsum(counts[:, ::-1], axis=1)[:, ::-1] - counts
+                query, found = np.nonzero((counts > 0) & (higher < k))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(query_ids[query]), pa.array(found.astype(np.int32)), pa.array(counts[query, found])],
                     ["vec_id", "bin", "n"],
