@@ -10,6 +10,8 @@ library; the ids are the ones it gives for the whole text.
 from __future__ import annotations
 
 import re
+from array import array
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -17,13 +19,12 @@ from tokenizers import Tokenizer
 from ridgeline.llm.bpe_count import byte_symbols
 
 # A worker forgets its remembered words beyond this many, which bounds its memory.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_200_000
 
 # A space next to other white space belongs to a longer run, which must stay in one piece.
 _RUN_OF_SPACES = re.compile(r" (?:\s|(?<=\s ))")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_LATIN_WORD_AND_STOP = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)[.,]")
+_LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)[.,]?")
 _BYTE_SYMBOLS = dict(enumerate(byte_symbols()))
 
 
@@ -43,21 +44,20 @@ class TextEncoder:
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
         self.dtype = np.dtype(f"<u{self.width}")
         self.words = _Words()
+        self.code = "H" if self.width == 2 else "I"
         # A plain Latin word goes straight to the merges if the file turns it into one of these forms.
-        forms = (lambda w: "Ġ" + w, str.lower)
+        forms = (("Ġ", str), ("", str.lower))
         probes = ("Straße", "NATÜRLICH", "déjà", "the")
-        self.form = next((f for f in forms if all(self._merge(f(w)) == self._ids(" " + w) for w in probes)), None)
-
-    def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
+        self.form = next((f for f in forms if all(self._merge(w, *f) == self._ids(" " + w) for w in probes)), None)
 
     def _ids(self, text: str) -> bytes:
-        return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def _merge(self, word: str) -> bytes:
+    def _merge(self, word: str, lead: str, case) -> bytes:
+        word = case(word)
         if not word.isascii():
-            word = word.replace("Ġ", " ").encode().decode("latin-1").translate(_BYTE_SYMBOLS)
-        return self._pack([t.id for t in self.model.tokenize(word)])
+            word = word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        return array(self.code, [t.id for t in self.model.tokenize(lead + word)]).tobytes()
 
     def _learn(self, pieces: set[str]) -> None:
         if len(self.words) > REMEMBERED_WORDS:
@@ -66,11 +66,12 @@ class TextEncoder:
         for mark in (",", "."):
             words[mark + "\0"] = self._ids(mark)
         for piece in pieces.difference(words):
-            if form and (stopped := _LATIN_WORD_AND_STOP.fullmatch(piece)):
-                piece = stopped[1]
-                if piece in words:
-                    continue
-            words[piece] = self._merge(form(piece)) if form and _LATIN_WORD.fullmatch(piece) else self._ids(" " + piece)
+            if form and (plain := _LATIN_WORD.fullmatch(piece)):
+                word = plain[1]
+                if word not in words:
+                    words[word] = self._merge(word, *form)
+            else:
+                words[piece] = self._ids(" " + piece)
 
     def encode(self, texts: list[str], end_id: int | None = None) -> list[bytes]:
         """The ids of each text as bytes, with ``end_id`` after each when given; an empty text has no other id."""
@@ -87,3 +88,9 @@ class TextEncoder:
                 out += [b"".join([self._ids(p[0]), *map(ids, p[1:]), end]) for p in group]
                 group, size = [], 0
         return out
+
+
+@lru_cache(maxsize=2)
+def text_encoder(vocabulary_file: str) -> TextEncoder:
+    """This process's encoder for a file; the tasks that a Python worker runs one after another share its memory."""
+    return TextEncoder(vocabulary_file)

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridgeline.llm.encoding import TextEncoder
+from ridgeline.llm.encoding import text_encoder
 from ridgeline.llm.tables import written
 
 WINDOWS_PER_PART = 512
@@ -39,7 +39,7 @@ def encode_queues(docs: DataFrame, vocabulary_file: str, end_id: int) -> DataFra
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = TextEncoder(vocabulary_file), TaskContext.get().partitionId()
+        encoder, task = text_encoder(vocabulary_file), TaskContext.get().partitionId()
         queued: dict[str | None, int] = {}
         for batch in batches:
             ids = encoder.encode(batch.column(2).to_pylist(), end_id)
@@ -107,6 +107,7 @@ def _pack_part(part: int, rows: list[dict], window: int, smallest: int, owed: di
     names = list(queues)
     lengths = [sum(r["slice_tokens"] for r in queues[n]) for n in names]
     at = [[0, 0] for _ in names]  # document and token within it where each queue stands
+    at_ids = [b""] * len(names)  # that document's ids as 32-bit numbers
     credit = np.array([owed.get(n, 0.0) for n in names])
     for number, served in enumerate(fill_windows(lengths, credit, window, smallest)):
         offset = 0
@@ -115,8 +116,11 @@ def _pack_part(part: int, rows: list[dict], window: int, smallest: int, owed: di
             while tokens:
                 row = docs[place[0]]
                 take = min(tokens, row["slice_tokens"] - place[1])
-                width = row["width"]
-                ids = np.frombuffer(row["ids"][place[1] * width : (place[1] + take) * width], f"<u{width}").astype("<u4").tobytes()
+                if not place[1]:
+                    wide = at_ids[queue] = np.frombuffer(row["ids"], f"<u{row['width']}").astype("<u4").tobytes()
+                else:
+                    wide = at_ids[queue]
+                ids = wide[4 * place[1] : 4 * (place[1] + take)]
                 sequence = part * (windows_per_part * 2) + number
                 yield (
                     row["doc_id"], row["slice_start"] + place[1], take, zlib.crc32(ids), row["doc_tokens"], sequence, offset,

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridgeline.llm.encoding import TextEncoder
+from ridgeline.llm.encoding import text_encoder
 from ridgeline.llm.tables import open_store, written
 from ridgeline.session import work_dir
 
@@ -108,7 +108,7 @@ def write_token_files(docs: DataFrame, vocabulary_file: str, end_id: int, folder
     folder = folder or work_dir(docs.sparkSession, "token_files")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, total = TextEncoder(vocabulary_file), None, 0
+        encoder, writer, total = text_encoder(vocabulary_file), None, 0
         number = TaskContext.get().partitionId()
         path = f"{folder}/tokens-{number:06d}-{uuid.uuid4().hex}.zst"
         for batch in batches:
