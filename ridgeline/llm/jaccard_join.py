@@ -4,9 +4,9 @@ Two texts are linked when the Jaccard similarity of their sets of five-word
 shingles reaches the threshold.  No text is compared with all others: every set
 samples a few of its shingles, the lowest under shared random orders, and meets
 only the sets that sampled the same ones.  Groups that are still large are split
-again by freshly sampled shingles; small groups are compared exactly.  Each run
-finds a pair with a probability of at least the threshold, so the number of runs
-follows from the wanted recall.
+again by freshly sampled shingles; small groups are compared exactly.  A pair at
+the threshold shares a sampled shingle with that probability, so the number of
+runs follows from the wanted recall.
 
 Texts with equal shingle sets form a class and are compared once.
 """
@@ -31,6 +31,8 @@ RECALL = 0.9999
 SMALL_GROUP = 1_000
 # How often a group is split by sampled shingles before it is compared in tiles.
 LEVELS = 3
+# Freshly sampled shingles along which each member of a large group goes on.
+BRANCHES = 2
 
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -67,8 +69,9 @@ class ShingleHasher(dict):
 
 
 def runs_for(recall: float, threshold: float) -> int:
-    """Runs after which a pair at the threshold has met with the wanted probability."""
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - threshold)))
+    """Runs after which a pair at the threshold has met with the wanted probability, even where every group was split."""
+    meets = threshold * (1 - (1 - threshold) ** BRANCHES) ** (LEVELS - 1)
+    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - meets)))
 
 
 def _sets(docs: DataFrame, runs: int) -> DataFrame:
@@ -76,7 +79,7 @@ def _sets(docs: DataFrame, runs: int) -> DataFrame:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher()
-        salts = _mixed(np.arange(1, runs * LEVELS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        salts = _mixed(np.arange(1, runs + (LEVELS - 1) * BRANCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         for batch in batches:
             sizes, classes, chosen = [], [], []
             for text in batch.column(1).to_pylist():
@@ -96,35 +99,31 @@ def _sets(docs: DataFrame, runs: int) -> DataFrame:
 
 def _meeting_groups(classes: DataFrame, runs: int) -> DataFrame:
     """``class_id`` and ``meets``: the small groups in which each class is compared, none of them of a single class."""
-    level = classes.select(
-        "class_id", "set_size", "sampled", F.posexplode(F.slice("sampled", 1, runs)).alias("run", "shingle")
-    ).select("class_id", "set_size", "sampled", F.xxhash64("run", "shingle").alias("path"))
-    small = []
+    path_of = lambda *parts: F.xxhash64(*parts).alias("path")
+    level = classes.select("class_id", F.posexplode(F.slice("sampled", 1, runs)).alias("run", "shingle"))
+    level = level.select("class_id", path_of("run", "shingle"))
+    found = None
     for depth in range(1, LEVELS + 1):
         level = written(level, f"join_level_{depth}")
-        sizes = level.groupBy("path").agg(F.count("*").alias("n"), F.min("set_size").alias("least"), F.max("set_size").alias("most"))
-        sizes = sizes.where("n > 1").withColumnRenamed("path", "group_path")
-        sized = level.join(sizes, F.col("path") == F.col("group_path"))
-        small.append(sized.where(F.col("n") <= SMALL_GROUP).select("class_id", F.col("path").alias("meets")))
+        sizes = written(level.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"), "join_group_sizes")
+        sized = level.join(sizes, "path")
+        small = sized.where(F.col("n") <= SMALL_GROUP).select("class_id", F.col("path").alias("meets"))
+        found = small if found is None else found.unionByName(small)
         large = sized.where(F.col("n") > SMALL_GROUP)
-        if depth == LEVELS:
+        if not sizes.where(F.col("n") > SMALL_GROUP).head(1):
+            break
+        if depth < LEVELS:
+            # Every member goes on along freshly sampled shingles.
+            fresh = F.posexplode(F.slice("sampled", runs + (depth - 1) * BRANCHES + 1, BRANCHES)).alias("run", "shingle")
+            split = large.join(classes.select("class_id", "sampled"), "class_id").select("class_id", "path", fresh)
+            level = split.select("class_id", path_of("path", "run", "shingle"))
+        else:
             # Sets that no sample could part are compared in tiles: every two of the group's tiles meet once.
             tiles = F.ceil(F.col("n") * 2 / SMALL_GROUP).cast("int")
             own = F.pmod(F.xxhash64("class_id"), tiles).cast("int")
-            other = F.explode(F.sequence(F.lit(0), tiles - 1))
-            dealt = large.withColumn("own", own).withColumn("other", other)
+            dealt = large.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
             pair = F.xxhash64("path", F.least("own", "other"), F.greatest("own", "other"))
-            small.append(dealt.select("class_id", pair.alias("meets")))
-        else:
-            fresh = F.posexplode(F.slice("sampled", depth * runs + 1, runs)).alias("run", "shingle")
-            level = large.select("class_id", "set_size", "sampled", "path", fresh).select(
-                "class_id", "set_size", "sampled", F.xxhash64("path", "run", "shingle").alias("path")
-            )
-            if not large.head(1):
-                break
-    found = small[0]
-    for more in small[1:]:
-        found = found.unionByName(more)
+            found = found.unionByName(dealt.select("class_id", pair.alias("meets")))
     return found
 
 
@@ -255,7 +254,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     some = sets.where("set_size > 0 and doc_id is not null")
     classes = some.groupBy("set_hash", "set_size").agg(F.min("doc_id").alias("class_id"), F.any_value("sampled").alias("sampled"))
     classes = written(classes, "shingle_classes")
-    meets = _meeting_groups(classes.select("class_id", "set_size", "sampled"), runs)
+    meets = _meeting_groups(classes, runs)
     meets = meets.groupBy("class_id").agg(F.collect_set("meets").alias("meets"))  # a few per run and level
     texts = docs.select(F.col("doc_id").cast("long").alias("text_id"), "text").where("text is not null")
     members = meets.join(texts, F.col("class_id") == F.col("text_id")).dropDuplicates(["class_id"])

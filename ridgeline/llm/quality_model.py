@@ -57,17 +57,15 @@ def word_vectors(texts: list[np.ndarray]) -> np.ndarray:
     """Index vectors plus the summed index vectors of each bucket's neighbours, scaled to the same length."""
     own = index_vectors()
     context = np.zeros_like(own)
-    for at in range(0, len(texts), 500):
-        part = texts[at : at + 500]
-        rows = np.concatenate([np.vstack([t, np.full((CONTEXT, 3), -1, t.dtype)]) for t in part])
-        signal = np.where(rows[:, :1] >= 0, own[rows].sum(axis=1), 0)
+    for text in texts:
+        rows = np.vstack([text, np.full((CONTEXT, 3), -1, text.dtype)])
+        signal = own[rows[:, 0]] + own[rows[:, 1]] + own[rows[:, 2]]
+        signal[len(text) :] = 0
         around = np.zeros_like(signal)
         for o in range(1, CONTEXT + 1):
             around[o:] += signal[:-o]
             around[:-o] += signal[o:]
-        word = rows[:, 0]
-        for d in range(DIM):
-            context[:, d] += np.bincount(word[word >= 0], around[word >= 0, d], BUCKETS)
+        np.add.at(context, text[:, 0], around[: len(text)])
     length = np.linalg.norm(context, axis=1, keepdims=True)
     return own + context / np.maximum(length, 1)
 
