@@ -120,8 +120,12 @@ def quarantine_messages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def infer_message_schema(spark: SparkSession, table_dir: str) -> DataFrame:
     """Field names seen in any message object with their narrowest type and fill counts."""
-    recs = _records_to_parse(spark, table_dir).select(F.explode(M.object_fields(F.col("value"))).alias("m"))
-    fields = recs.select(F.explode("m").alias("field", "v")).select("field", M.variant_type_class(F.col("v")).alias("t"))
+    literals = F.filter(F.from_json("value", "array<map<string,string>>"), lambda m: m.isNotNull())
+    recs = _records_to_parse(spark, table_dir).select(
+        literals.alias("literals"), F.posexplode(M.object_fields(F.col("value"))).alias("place", "m")
+    )
+    fields = recs.select(F.get("literals", "place").alias("literal"), F.explode("m").alias("field", "v"))
+    fields = fields.select("field", M.json_type(F.col("v"), F.try_element_at("literal", F.col("field"))).alias("t"))
     agg = fields.groupBy("field").agg(
         F.count(F.lit(1)).alias("n_objects"),
         F.count_if(F.col("t") != "null").alias("n_nonnull"),

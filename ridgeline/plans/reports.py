@@ -7,6 +7,7 @@ leaves the table as it was.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,11 @@ def write_report_partitions(reports: DataFrame, path: str) -> None:
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*REPORT_COLUMNS)
+    """The table's rows; the key columns keep their types, which folder names alone do not tell."""
+    types = {"run_id": "string", "batch_id": "bigint"}
+    stored = spark.read.parquet(path).schema
+    ddl = ", ".join(f"`{f.name}` {types.get(f.name, f.dataType.simpleString())}" for f in stored)
+    return spark.read.schema(ddl).parquet(path).select(*REPORT_COLUMNS)
 
 
 def replay_report_log(log: DataFrame, path: str) -> None:
@@ -74,7 +79,8 @@ def upsert_reports(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
     current = log.select(*REPORT_COLUMNS)
     if versions:
         current = current.unionByName(read_reports(spark, os.path.join(path, versions[-1])))
-    target = os.path.join(path, f"v{len(versions):06d}")
+    # A name of its own: a merge that failed may have left a folder with the same number.
+    target = os.path.join(path, f"v{len(versions):06d}-{uuid.uuid4().hex}")
     merge_reports(current).write.mode("error").parquet(target)
     return read_reports(spark, target)
 

@@ -9,7 +9,6 @@ Spark jobs does not grow with the number of groups.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,7 +30,6 @@ from ridgeline.session import materialize
 from ridgeline.sources.tables import scan_day, to_date, to_epoch_ms
 from ridgeline.spec import EVENT_TIME
 
-log = logging.getLogger(__name__)
 
 REPORT_COLUMNS = ["coefficients", "intercept", "rmse", "r2"]
 
@@ -58,7 +56,7 @@ def train_day(
     day: str | dt.date = DEFAULT_DAY,
     scaler: str = "standard",
     preview_rows: int = 10,
-    report: Callable[[str], None] | None = None,
+    report: Callable[[str], None] = print,
     solver: str = "direct",
 ) -> DataFrame:
     """Fit the ridge model on one filed day and report coefficients, RMSE and R².
@@ -67,7 +65,7 @@ def train_day(
     occur.  ``n_columns`` is the prepared table's width.  A day without rows is
     an error.  The job also reports ``preview_rows`` transformed rows (feature
     vector and one-hot columns) and the fit's diagnostics (iterations and
-    objective history) through ``report``, the module's logger by default.
+    objective history) through ``report``, which prints them by default.
     ``solver`` is ``direct`` or ``cg`` (conjugate gradients, at most 100 steps).
     """
     reports, width = _day_reports(spark, table_dir, str(to_date(day)), scaler, solver)
@@ -75,11 +73,10 @@ def train_day(
     if preview_rows > 0:
         from ridgeline.plans.features import preview_features
 
-        emit = report or log.info
         for row in preview_features(spark, table_dir, day, preview_rows, scaler).collect():
-            emit(f"preview {row.asDict()}")
-        for row in reports.select("iterations", "objective_history").collect():
-            emit(f"numIterations {row.iterations} objectiveHistory {row.objective_history}")
+            report(f"preview {row.asDict()}")
+    for row in reports.select("iterations", "objective_history").collect():
+        report(f"numIterations {row.iterations} objectiveHistory {row.objective_history}")
     return reports.select(
         "day", F.lit(width).alias("n_columns"), "n_rows", *REPORT_COLUMNS
     )

@@ -1,14 +1,14 @@
 """Session-level helpers: the shared work folder and size-checked joins of small tables.
 
 Jobs that must persist intermediate tables, stream checkpoints or reports use a
-folder under the cluster's shared ``spark.checkpoint.dir`` (or, when none is
-set, the session's warehouse folder); they never use a machine-local
-temporary folder.
+folder under the cluster's shared ``spark.checkpoint.dir``; only a session on a
+single machine may leave that unset.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark import StorageLevel
@@ -38,15 +38,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a folder, on whatever file system it lies."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under a shared folder the session names.
 
-    The checkpoint folder is used when set; otherwise the session's warehouse
-    folder, where Spark itself keeps managed tables.
+    A cluster must name one in ``spark.checkpoint.dir``.  A session on a single
+    machine may do without: it falls back to the warehouse folder.
     """
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
+        if not re.match(r"local(\[[^-]*\])?$", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors and the driver share")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return os.path.join(base, "ridgeline", job, uuid.uuid4().hex)
 
 
