@@ -31,8 +31,10 @@ RECALL = 0.9999
 SMALL_GROUP = 1_000
 # How often a group is split by sampled shingles before it is compared in tiles.
 LEVELS = 3
-# Freshly sampled shingles along which each member of a large group goes on.
+# Freshly sampled shingles along which each member of a large group goes on, and how many a level
+# has for its groups to pick from, so that groups do not all fail the same pair.
 BRANCHES = 2
+CHOICES = 8
 
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -79,14 +81,14 @@ def _sets(docs: DataFrame, runs: int) -> DataFrame:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher()
-        salts = _mixed(np.arange(1, runs + (LEVELS - 1) * BRANCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        salts = _mixed(np.arange(1, runs + (LEVELS - 1) * CHOICES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         for batch in batches:
             sizes, classes, chosen = [], [], []
             for text in batch.column(1).to_pylist():
                 shingles = hasher.shingles(text)
                 sizes.append(len(shingles))
                 classes.append(int(_mixed(shingles).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else 0)
-                lowest = [int(((shingles ^ s) * _M1).min().view(np.int64)) for s in salts] if len(shingles) else []
+                lowest = [int(_mixed(shingles ^ s).min().view(np.int64)) for s in salts] if len(shingles) else []
                 chosen.append(lowest)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(classes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(chosen, pa.list_(pa.int64()))],
@@ -113,8 +115,9 @@ def _meeting_groups(classes: DataFrame, runs: int) -> DataFrame:
         if not sizes.where(F.col("n") > SMALL_GROUP).head(1):
             break
         if depth < LEVELS:
-            # Every member goes on along freshly sampled shingles.
-            fresh = F.posexplode(F.slice("sampled", runs + (depth - 1) * BRANCHES + 1, BRANCHES)).alias("run", "shingle")
+            # Every member goes on along freshly sampled shingles; the path says which samples its group uses.
+            pick = F.pmod("path", F.lit(CHOICES // BRANCHES)).cast("int") * BRANCHES
+            fresh = F.posexplode(F.slice("sampled", pick + runs + (depth - 1) * CHOICES + 1, F.lit(BRANCHES))).alias("run", "shingle")
             split = large.join(classes.select("class_id", "sampled"), "class_id").select("class_id", "path", fresh)
             level = split.select("class_id", path_of("path", "run", "shingle"))
         else:

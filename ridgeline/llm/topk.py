@@ -134,18 +134,16 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, rows_per_block: int
         # At most BINS rows per query are ordered here.
         downward = Window.partitionBy("vec_id").orderBy(F.col("bin").desc())
         counts = counts.withColumn("reached", F.sum("n").over(downward))
-        counts = counts.join(state.select("vec_id", "low", "above").distinct(), "vec_id")
-        reaches = F.col("above") + F.col("reached") >= k
-        found = counts.groupBy("vec_id").agg(
-            F.max(F.when(reaches, F.struct("bin", (F.col("above") + F.col("reached") - F.col("n")).alias("above")))).alias("hit"),
-            F.first("low").alias("low"),
-            F.first("above").alias("above"),
-        )
-        # Without a k-th score everything counts: the lowest bin stays open.
+        counts = counts.join(state.select("vec_id", "above").distinct(), "vec_id")
+        reached = F.col("above") + F.col("reached")
+        hit = F.when(reached >= k, F.struct("bin", (reached - F.col("n")).alias("passed")))
+        hits = counts.groupBy("vec_id").agg(F.max(hit).alias("hit"))
+        # A query with fewer than k partners has no k-th score: its lowest bin stays open, so all of them count.
+        found = state.select("vec_id", "low", "above").distinct().join(hits, "vec_id", "left")
         found = found.select(
             "vec_id",
             (F.col("low") + F.coalesce(F.col("hit.bin"), F.lit(0)) * step).cast("long").alias("low"),
-            F.coalesce("hit.above", "above").alias("above"),
+            F.coalesce("hit.passed", "above").alias("above"),
         )
         state = written(queries.join(found, "vec_id"), "search_state")
         if width == 1:
