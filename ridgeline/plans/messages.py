@@ -120,7 +120,8 @@ def quarantine_messages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def infer_message_schema(spark: SparkSession, table_dir: str) -> DataFrame:
     """Field names seen in any message object with their narrowest type and fill counts."""
-    literals = F.filter(F.from_json("value", "array<map<string,string>>"), lambda m: m.isNotNull())
+    several, single = F.from_json("value", "array<map<string,string>>"), F.from_json("value", "map<string,string>")
+    literals = F.filter(F.when(F.ltrim("value").startswith("{"), F.array(single)).otherwise(several), lambda m: m.isNotNull())
     recs = _records_to_parse(spark, table_dir).select(
         literals.alias("literals"), F.posexplode(M.object_fields(F.col("value"))).alias("place", "m")
     )
