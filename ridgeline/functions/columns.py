@@ -135,7 +135,3 @@ def one_hot(index: Column | str, width: int) -> Column:
         .when(slot < 0, F.raise_error(F.concat(F.lit("negative category index: "), index.cast("string"))).cast("array<double>"))
         .otherwise(body)
     )
-
-
-def is_nan_or_null(c: Column) -> Column:
-    return c.isNull() | F.isnan(c)

@@ -2,33 +2,33 @@
 
 Each task reduces its rows to one partial per group: count, mean, centered
 co-moment matrix, min and max (NumPy over Arrow batches, ``mapInArrow``).
-Partials are then merged per group with the parallel (Chan) update:
+Partials are then merged pairwise with the parallel (Chan) update:
 
-    M = sum_p [ M_p + n_p (mean_p - mean)(mean_p - mean)^T ]
+    M = M_a + M_b + n_a n_b / (n_a + n_b) (mean_b - mean_a)(mean_b - mean_a)^T
 
-A group held by one task needs no merge; a group with a bounded number of
-partials is merged inside one task; a group spread over more tasks is merged
-by Spark aggregations over exploded matrix entries, so no task or driver ever
-holds an unbounded number of partials.  The state per group is bounded by the vector
-width (``(width + 1)^2`` doubles), never by the number of rows.
+Tasks merge sorted partials one after another, so they hold a fixed number of
+groups however many groups or partials there are.  The state per group is bounded
+by the vector width (``(width + 1)^2`` doubles), never by the number of rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridgeline.session import join_small, materialize
+from ridgeline.session import materialize
 
 GROUP = "__g"
 
-# Groups with at most this many partials are merged by one task (bounded memory:
-# this many partials of (width + 1)^2 / 2 doubles); larger ones by the exploded merge.
-TASK_MERGE_MAX_PARTIALS = 64
+# Groups that a task holds before it hands them on; a group met again later starts another partial.
+HELD_GROUPS = 128
+# A group's partials are first merged in this many places side by side, then in one.
+MERGE_PLACES = 64
 
 PARTIAL_SCHEMA = T.StructType(
     [
@@ -42,27 +42,44 @@ PARTIAL_SCHEMA = T.StructType(
 )
 
 
-def _list_array(rows: list[np.ndarray]) -> pa.Array:
-    lengths = np.array([len(r) for r in rows], dtype=np.int32)
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    values = np.concatenate(rows) if rows else np.zeros(0)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=pa.float64()))
+_ARROW_DOUBLES = pa.list_(pa.field("element", pa.float64(), False))
+_ARROW_SCHEMA = pa.schema(
+    [pa.field(GROUP, pa.int64(), False), pa.field("n", pa.int64(), False)]
+    + [pa.field(name, _ARROW_DOUBLES, False) for name in ("mean", "tri", "mn", "mx")]
+)
+
+
+def _moments_batch(states: list[tuple]) -> pa.RecordBatch:
+    """One row per ``(group, n, mean, tri, mn, mx)``."""
+    groups, counts, *vectors = zip(*states)
+    lists = []
+    for rows in vectors:
+        offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(rows[0])
+        lists.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows)), type=_ARROW_DOUBLES))
+    return pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), pa.array(counts, pa.int64()), *lists], schema=_ARROW_SCHEMA)
 
 
 def _partials(width: int):
     dim = width + 1
+    upper = np.triu_indices(dim)
 
-    def run(batches):
+    def finished(acc: dict[int, list]) -> pa.RecordBatch:
+        states = []
+        for key, (n, shift, total, products, mn, mx) in acc.items():
+            d = total / n
+            states.append((key, n, shift + d, (products - n * np.outer(d, d))[upper], mn, mx))
+        acc.clear()
+        return _moments_batch(states)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict[int, list] = {}
         for b in batches:
             if b.num_rows == 0:
                 continue
             g = b.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            x = b.column(1).flatten().to_numpy(zero_copy_only=False).reshape(b.num_rows, width)
-            y = b.column(2).to_numpy(zero_copy_only=False).astype(np.float64)
             z = np.empty((b.num_rows, dim))
-            z[:, :width] = x
-            z[:, width] = y
+            z[:, :width] = b.column(1).flatten().to_numpy(zero_copy_only=False).reshape(b.num_rows, width)
+            z[:, width] = b.column(2).to_numpy(zero_copy_only=False)
             order = np.argsort(g, kind="stable")
             keys, starts = np.unique(g[order], return_index=True)
             ends = np.append(starts[1:], len(order))
@@ -70,8 +87,9 @@ def _partials(width: int):
                 zg = z[order[s:e]]
                 st = acc.get(key)
                 if st is None:
-                    shift = zg.mean(axis=0)
-                    st = acc[key] = [0, shift, np.zeros(dim), np.zeros((dim, dim)), zg.min(axis=0), zg.max(axis=0)]
+                    if len(acc) == HELD_GROUPS:
+                        yield finished(acc)
+                    st = acc[key] = [0, zg.mean(axis=0), np.zeros(dim), np.zeros((dim, dim)), zg.min(axis=0), zg.max(axis=0)]
                 else:
                     np.minimum(st[4], zg.min(axis=0), out=st[4])
                     np.maximum(st[5], zg.max(axis=0), out=st[5])
@@ -79,174 +97,61 @@ def _partials(width: int):
                 st[0] += zg.shape[0]
                 st[2] += zc.sum(axis=0)
                 st[3] += zc.T @ zc
-        if not acc:
-            return
-        keys, ns, means, m2s, mns, mxs = [], [], [], [], [], []
-        for key, (n, shift, s, mk, mn, mx) in acc.items():
-            d = s / n
-            keys.append(key)
-            ns.append(n)
-            means.append(shift + d)
-            m2s.append((mk - n * np.outer(d, d))[np.triu_indices(dim)])
-            mns.append(mn)
-            mxs.append(mx)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(keys, type=pa.int64()),
-                pa.array(ns, type=pa.int64()),
-                _list_array(means),
-                _list_array(m2s),
-                _list_array(mns),
-                _list_array(mxs),
-            ],
-            schema=pa.schema(
-                [
-                    pa.field(GROUP, pa.int64(), False),
-                    pa.field("n", pa.int64(), False),
-                    pa.field("mean", pa.list_(pa.field("element", pa.float64(), False)), False),
-                    pa.field("tri", pa.list_(pa.field("element", pa.float64(), False)), False),
-                    pa.field("mn", pa.list_(pa.field("element", pa.float64(), False)), False),
-                    pa.field("mx", pa.list_(pa.field("element", pa.float64(), False)), False),
-                ]
-            ),
-        )
+        if acc:
+            yield finished(acc)
 
     return run
 
 
 def partial_moments(df: DataFrame, group: str, vec: str, label: str, width: int) -> DataFrame:
-    """One partial per (task, group): count, mean, centered co-moments, min and max."""
+    """At least one partial per (task, group): count, mean, centered co-moments, min and max."""
     src = df.select(F.col(group).cast("long").alias(GROUP), F.col(vec), F.col(label).cast("double"))
     return src.mapInArrow(_partials(width), PARTIAL_SCHEMA)
 
 
-def _collect_ordered(df: DataFrame, pos: str, fields: list[str]) -> list:
-    """Aggregate expressions that rebuild arrays in position order (bounded by the width)."""
-    packed = F.array_sort(F.collect_list(F.struct(F.col(pos), *[F.col(f) for f in fields])))
-    return [F.transform(packed, _field_getter(f)).alias(f) for f in fields]
-
-
-def _field_getter(name: str):
-    def get(s):
-        return s[name]
-
-    return get
-
-
-_MERGED_SCHEMA = T.StructType(
-    [
-        T.StructField(GROUP, T.LongType(), False),
-        T.StructField("n", T.LongType(), False),
-        T.StructField("mean", T.ArrayType(T.DoubleType(), False), False),
-        T.StructField("mn", T.ArrayType(T.DoubleType(), False), False),
-        T.StructField("mx", T.ArrayType(T.DoubleType(), False), False),
-        T.StructField("tri", T.ArrayType(T.DoubleType(), False), False),
-    ]
-)
-
-
-def _merge_in_task(dim: int):
-    """Chan merge of a group's few partials inside one task."""
-    iu = np.triu_indices(dim)
+def _merge_sorted(dim: int):
+    """Merge neighbouring partials of the same group, one after another."""
+    upper = np.triu_indices(dim)
 
-    def run(pdf):
-        ns = pdf["n"].to_numpy(dtype=float)
-        means = np.stack(pdf["mean"].to_numpy())
-        n = ns.sum()
-        mean = (ns[:, None] * means).sum(axis=0) / n
-        tri = np.zeros(len(iu[0]))
-        for n_p, mean_p, tri_p in zip(ns, means, pdf["tri"]):
-            d = mean_p - mean
-            tri += np.asarray(tri_p) + n_p * np.outer(d, d)[iu]
-        return pd.DataFrame(
-            {
-                GROUP: [int(pdf[GROUP].iloc[0])],
-                "n": [int(n)],
-                "mean": [mean.tolist()],
-                "mn": [np.stack(pdf["mn"].to_numpy()).min(axis=0).tolist()],
-                "mx": [np.stack(pdf["mx"].to_numpy()).max(axis=0).tolist()],
-                "tri": [tri.tolist()],
-            }
-        )
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states: list[tuple] = []  # the last one may still grow
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            vectors = [b.column(i).flatten().to_numpy(zero_copy_only=False).reshape(b.num_rows, -1) for i in range(2, 6)]
+            for key, n, mean, tri, mn, mx in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), *vectors):
+                if states and states[-1][0] == key:
+                    _, n_a, mean_a, tri_a, mn_a, mx_a = states[-1]
+                    d, both = mean - mean_a, n_a + n
+                    tri = tri_a + tri + (n_a * n / both) * np.outer(d, d)[upper]
+                    states[-1] = (key, both, mean_a + d * (n / both), tri, np.minimum(mn_a, mn), np.maximum(mx_a, mx))
+                    continue
+                if len(states) == HELD_GROUPS:
+                    yield _moments_batch(states)
+                    states = []
+                states.append((key, n, mean.copy(), tri.copy(), mn.copy(), mx.copy()))
+        if states:
+            yield _moments_batch(states)
 
     return run
 
 
-def triangle_position(i, j, dim: int):
-    """0-based position of ``(i, j)``, ``i <= j``, in the row-major upper triangle."""
-    return i * dim - (i * (i - 1)) / 2 + (j - i)
-
-
-def merge_moments(
-    partials: DataFrame, width: int, stored: bool = False, task_merge_max: int = TASK_MERGE_MAX_PARTIALS
-) -> DataFrame:
+def merge_moments(partials: DataFrame, width: int) -> DataFrame:
     """Merge partials into one row per group: n, mean, min, max and the upper triangle of M.
 
     ``tri`` holds the centered co-moments ``M[i, j]`` for ``i <= j`` in row-major
     order over the ``width + 1`` dimensions (features, then the label).
-
-    Groups take one of three paths by their number of partials: one partial is
-    already the answer; up to ``task_merge_max`` partials are merged inside one
-    task; more are merged by ``merge_spread``.  The partials are checkpointed
-    once (``stored`` says they already come from a table) since several steps
-    read them.
-    """
-    dim = width + 1
-    if not stored:
-        partials = materialize(partials, durable=True)
-    parts_per_group = materialize(partials.groupBy(GROUP).agg(F.count(F.lit(1)).alias("__parts")))
-    # The largest part count (one number from a small table) says which merge paths have work.
-    most = parts_per_group.agg(F.max("__parts")).first()[0] or 0
-    counted = join_small(partials, parts_per_group, GROUP, bytes_per_row=24)
-    cols = [GROUP, "n", "mean", "mn", "mx", "tri"]
-    merged = counted.where(F.col("__parts") == 1).select(*cols)
-    if most > 1:
-        few = counted.where((F.col("__parts") > 1) & (F.col("__parts") <= task_merge_max)).select(*cols)
-        merged = merged.unionByName(few.groupBy(GROUP).applyInPandas(_merge_in_task(dim), _MERGED_SCHEMA))
-    if most > task_merge_max:
-        many = counted.where(F.col("__parts") > task_merge_max).select(*cols)
-        merged = merged.unionByName(merge_spread(many, dim))
-    return merged
-
-
-def merge_spread(partials: DataFrame, dim: int) -> DataFrame:
-    """Chan merge as distributed aggregations, for groups with any number of partials.
-
-    First the group's count, mean, min and max per slot; then every partial's
-    co-moment entries, shifted to the group mean, are summed per (group, entry).
-    No task holds more than one partial or one group's ``dim * (dim + 1) / 2``
-    entries.
     """
-    e = partials.select(GROUP, "n", F.posexplode(F.arrays_zip("mean", "mn", "mx")).alias("k", "v"))
-    per_slot = e.groupBy(GROUP, "k").agg(
-        F.sum("n").alias("n"),
-        (F.sum(F.col("n") * F.col("v.mean")) / F.sum("n")).alias("mean"),
-        F.min("v.mn").alias("mn"),
-        F.max("v.mx").alias("mx"),
-    )
-    first = per_slot.groupBy(GROUP).agg(F.max("n").alias("n"), *_collect_ordered(per_slot, "k", ["mean", "mn", "mx"]))
-
-    shifted = partials.select(GROUP, F.col("n").alias("n_p"), F.col("mean").alias("mean_p"), "tri").join(
-        first.select(GROUP, F.col("mean").alias("mean_g")), GROUP
-    )
-    # Offsets of each partial's mean from its group's mean, computed once per partial.
-    shifted = shifted.select(GROUP, "n_p", "tri", F.zip_with("mean_p", "mean_g", lambda a, b: a - b).alias("d"))
-    rows = shifted.select(GROUP, "n_p", "tri", "d", F.posexplode("d").alias("i", "d_i"))
-    cells = rows.select(GROUP, "n_p", "tri", "d", "i", "d_i", F.explode(F.sequence(F.col("i"), F.lit(dim - 1))).alias("j"))
-    k = triangle_position(F.col("i"), F.col("j"), dim).cast("int")
-    cells = cells.select(
-        GROUP,
-        k.alias("k"),
-        (F.element_at("tri", k + 1) + F.col("n_p") * F.col("d_i") * F.element_at("d", F.col("j") + 1)).alias("v"),
-    )
-    tri = cells.groupBy(GROUP, "k").agg(F.sum("v").alias("v"))
-    tri = tri.groupBy(GROUP).agg(*_collect_ordered(tri, "k", ["v"])).withColumnRenamed("v", "tri")
-    return first.join(tri, GROUP).select(GROUP, "n", "mean", "mn", "mx", "tri")
+    merge = _merge_sorted(width + 1)
+    place = F.pmod(F.xxhash64("n", "mean"), F.lit(MERGE_PLACES))
+    spread_out = partials.select(*PARTIAL_SCHEMA.names).repartition(GROUP, place).sortWithinPartitions(GROUP)
+    few = spread_out.mapInArrow(merge, PARTIAL_SCHEMA)
+    return few.repartition(GROUP).sortWithinPartitions(GROUP).mapInArrow(merge, PARTIAL_SCHEMA)
 
 
 def group_moments(df: DataFrame, group: str, vec: str, label: str, width: int) -> DataFrame:
-    """Per-group moments of ``[vec, label]`` over all rows of each group."""
-    return merge_moments(partial_moments(df, group, vec, label, width), width)
+    """Per-group moments of ``[vec, label]`` over all rows of each group, computed now and kept for reuse."""
+    return materialize(merge_moments(partial_moments(df, group, vec, label, width), width), durable=True)
 
 
 def full_matrix(tri: np.ndarray, dim: int) -> np.ndarray:

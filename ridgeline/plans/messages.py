@@ -176,7 +176,7 @@ def dedupe_messages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def message_sink(spark: SparkSession, table_dir: str, topic: Topic | None = None) -> DataFrame:
-    """Write every record's key and value to a topic (or folder) and read them back."""
+    """Write every record's key and value to a topic (or folder) and read them back, each source partition in order."""
     recs = _records(spark, table_dir)
     if topic is None:
         topic = Topic(TOPIC, path=os.path.join(work_dir(spark, "message_sink"), "records"))
@@ -185,7 +185,7 @@ def message_sink(spark: SparkSession, table_dir: str, topic: Topic | None = None
         from ridgeline.sources.messages import read_messages
 
         return read_messages(spark, topic).select("key", "value")
-    return spark.read.parquet(topic.path).select("key", "value")
+    return spark.read.parquet(topic.path).orderBy("partition", "offset").select("key", "value")
 
 
 # Expected-result SQL (DuckDB, tables registered as views under their names).

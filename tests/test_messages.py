@@ -73,6 +73,12 @@ def test_classification_of_made_up_records(spark, sf001):
         ("null_element", "[null]"),
         ("string_element", '["x", ' + json.dumps(good) + "]"),
         # A bare NaN token is not JSON, so the whole record does not parse.
+        ("quoted_nan", json.dumps([dict(good, audit_pos="NaN")])),
+        ("repeated_name", json.dumps([good]).replace('"audit_pos": 1', '"audit_pos": 7, "audit_pos": 1')),
+        ("text_after", json.dumps([good]) + " and more"),
+        ("joined", json.dumps([good]) * 2),
+        ("closed_twice", json.dumps([good]) + "]"),
+        ("listed", json.dumps([good]) + ",0] ["),
         ("nan", json.dumps([good]).replace('"audit_pos": 1', '"audit_pos": NaN')),
     ]
     df = spark.createDataFrame(values, "name string, value string")
@@ -80,10 +86,11 @@ def test_classification_of_made_up_records(spark, sf001):
     assert got == {
         "usable": None, "empty": None, "truncated": "not_json", "bare": "not_array", "scalar": "bad_object",
         "label": "bad_label", "string": "bad_field", "missing": "bad_field", "null": "not_json", "nan": "not_json",
-        "null_element": "bad_object", "string_element": "bad_object",
+        "quoted_nan": "bad_field", "repeated_name": None, "text_after": "not_json", "joined": "not_json",
+        "closed_twice": "not_json", "listed": "not_json", "null_element": "bad_object", "string_element": "bad_object",
     }
     rows = M.usable_rows(M.decode_records(df, spec), spec, ["name"]).collect()
-    assert sorted((r.name, r.position) for r in rows) == [("usable", 0), ("usable", 1)]
+    assert sorted((r.name, r.position) for r in rows) == [("repeated_name", 0), ("usable", 0), ("usable", 1)]
     assert all(isinstance(rows[0][c], int) for c in INT_COLUMNS)
 
 
@@ -129,3 +136,19 @@ def test_unpacked_rows_are_typed_like_prepared_rows(spark, sf001):
     prepared = {f.name: f.dataType for f in preparation.select_by_role(spark, sf001).schema.fields}
     unpacked = {f.name: f.dataType for f in plans.unpack_messages(spark, sf001).schema.fields}
     assert all(unpacked[name] == dtype for name, dtype in prepared.items())
+
+
+def test_records_are_decoded_once_and_after_they_are_spread(spark, sf001):
+    records = spark.read.parquet(f"{sf001}/feed_messages.parquet").coalesce(1)
+    spec = read_spec(spark, sf001)
+    plan = M.usable_rows(M.decode_records(records, spec), spec, ["offset"])._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Repartition", 1)
+    assert "from_json" in above and "from_json" not in below
+    assert sum("from_json" in line for line in above.splitlines()) == 1
+
+
+def test_sink_keeps_the_order_of_each_partition(spark, sf01, scratch):
+    records = spark.read.parquet(f"{sf01}/feed_messages.parquet")
+    records.repartition(4).write.parquet(f"{scratch}/feed_messages.parquet")
+    got = [(r.key, r.value) for r in plans.message_sink(spark, scratch).collect()]
+    assert got == [(r.key, r.value) for r in records.orderBy("partition", "offset").collect()]
