@@ -3,14 +3,16 @@
 The library spends most of its time on words it has met before.  Neither
 byte-level nor word-level vocabularies join characters across a single space
 between two words, nor across the step from a Latin letter to a comma or full
-stop.  So a text is cut there and only words new to this worker go through the
-library; the ids are the ones it gives for the whole text.
+stop, nor across a line break.  So a text is cut there and only words new to
+this worker go through the library; the ids are the ones it gives for the whole
+text.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -24,15 +26,22 @@ REMEMBERED_WORDS = 1_200_000
 # A space next to other white space belongs to a longer run, which must stay in one piece.
 _RUN_OF_SPACES = re.compile(r" (?:\s|(?<=\s ))")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-_LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)[.,]?")
+_LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 _BYTE_SYMBOLS = dict(enumerate(byte_symbols()))
 
 
 class _Words(dict):
-    """Ids of words as they stand after a space; a word and its final comma or full stop are looked up apart."""
+    """Ids of words as they stand after a space, learned when first met."""
+
+    def __init__(self, learn: Callable[[str], bytes]):
+        self.learn = learn
 
     def __missing__(self, piece: str) -> bytes:
-        return self[piece[:-1]] + self[piece[-1] + "\0"]
+        ids = self.learn(piece)
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[piece] = ids
+        return ids
 
 
 class TextEncoder:
@@ -43,12 +52,13 @@ class TextEncoder:
         self.model = self.tokenizer.model
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
         self.dtype = np.dtype(f"<u{self.width}")
-        self.words = _Words()
+        self.words = _Words(self._learn)
         self.code = "H" if self.width == 2 else "I"
         # A plain Latin word goes straight to the merges if the file turns it into one of these forms.
         forms = (("Ġ", str), ("", str.lower))
         probes = ("Straße", "NATÜRLICH", "déjà", "the")
         self.form = next((f for f in forms if all(self._merge(w, *f) == self._ids(" " + w) for w in probes)), None)
+        self.marks = {mark: self._ids(mark) for mark in ("", ",", ".", "\n")}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
@@ -59,34 +69,28 @@ class TextEncoder:
             word = word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
         return array(self.code, [t.id for t in self.model.tokenize(lead + word)]).tobytes()
 
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        words, form = self.words, self.form
-        for mark in (",", "."):
-            words[mark + "\0"] = self._ids(mark)
-        for piece in pieces.difference(words):
-            if form and (plain := _LATIN_WORD.fullmatch(piece)):
-                word = plain[1]
-                if word not in words:
-                    words[word] = self._merge(word, *form)
-            else:
-                words[piece] = self._ids(" " + piece)
+    def _learn(self, piece: str) -> bytes:
+        if self.form:
+            if plain := _LATIN_WORD.fullmatch(piece):
+                word, mark = plain.groups()
+                return (self.words[word] if mark else self._merge(word, *self.form)) + self.marks[mark]
+            # No piece that follows a space begins with a line break, so that form is free for words after one.
+            line, _, after = piece.partition("\n")
+            if plain := _LATIN_WORD.fullmatch(after):
+                if line:
+                    return self.words[line] + self.words["\n" + after]
+                word, mark = plain.groups()
+                return self.marks["\n"] + self._merge(word, "", self.form[1]) + self.marks[mark]
+        return self._ids(" " + piece)
 
     def encode(self, texts: list[str], end_id: int | None = None) -> list[bytes]:
         """The ids of each text as bytes, with ``end_id`` after each when given; an empty text has no other id."""
         end = b"" if end_id is None else end_id.to_bytes(self.width, "little")
-        out: list[bytes] = []
-        group: list[list[str]] = []
-        size = 0
-        for i, text in enumerate(texts):
-            group.append(_BETWEEN_WORDS.split(text) if _RUN_OF_SPACES.search(text) else text.split(" "))
-            size += len(group[-1])
-            if size > REMEMBERED_WORDS // 4 or i == len(texts) - 1:
-                self._learn(set().union(*(p[1:] for p in group)))
-                ids = self.words.__getitem__
-                out += [b"".join([self._ids(p[0]), *map(ids, p[1:]), end]) for p in group]
-                group, size = [], 0
+        ids_of = self.words.__getitem__
+        out = []
+        for text in texts:
+            first, *rest = _BETWEEN_WORDS.split(text) if _RUN_OF_SPACES.search(text) else text.split(" ")
+            out.append(b"".join([self._ids(first), *map(ids_of, rest), end]))
         return out
 
 
