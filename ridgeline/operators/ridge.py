@@ -20,7 +20,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridgeline.operators.moments import GROUP, full_matrix
@@ -186,3 +187,41 @@ def solve_groups(
             yield pd.DataFrame(out, columns=[f.name for f in REPORT_SCHEMA.fields])
 
     return moments.select(GROUP, "n", "mean", "mn", "mx", "tri").mapInPandas(run, REPORT_SCHEMA)
+
+
+def scaled_model(row: dict, n_unscaled: int, reg: float = 1.0) -> tuple[np.ndarray, np.ndarray, float]:
+    """Coefficients, the factor each slot is scaled by, and intercept of the standard-scaled fit to one group's moments."""
+    n, mean, m2, mn, mx = moments_of(row)
+    p = len(mean) - 1
+    fit = ridge_from_moments(n, mean, m2, mn, mx, n_unscaled, reg=reg)
+    factors, _ = scaler_affine(n, mean[:p], np.diag(m2)[:p] / max(1, n - 1), mn[:p], mx[:p], "standard")
+    factors[:n_unscaled] = 1.0
+    return fit["coefficients"], factors, fit["intercept"]
+
+
+def unscaled_model(row: dict, n_unscaled: int, reg: float = 1.0) -> tuple[np.ndarray, float]:
+    """The same fit as weights for unscaled features and intercept.
+
+    Applying them to other rows scales those with this group's deviations, never with their own.
+    """
+    coefficients, factors, intercept = scaled_model(row, n_unscaled, reg)
+    return coefficients * factors, intercept
+
+
+def linear_score(weights: np.ndarray, intercept: float, features: str) -> Column:
+    """``intercept + weights . features`` for an array column."""
+    terms = F.zip_with(F.col(features), F.lit(weights.tolist()), lambda x, w: x * w)
+    return F.aggregate(terms, F.lit(float(intercept)), lambda total, x: total + x)
+
+
+def moments_of(row: dict) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Count, means, centered co-moment matrix, minima and maxima from one row of ``group_moments``."""
+    mean, tri, mn, mx = (np.asarray(row[c], dtype=float) for c in ("mean", "tri", "mn", "mx"))
+    return int(row["n"]), mean, full_matrix(tri, len(mean)), mn, mx
+
+
+def squared_error(row: dict, weights: np.ndarray, intercept: float) -> float:
+    """Mean squared error of a linear model over a group's rows, from the group's moments alone."""
+    n, mean, m2, _, _ = moments_of(row)
+    residual = np.append(-weights, 1.0)
+    return max(0.0, float(residual @ m2 @ residual) / n) + float(residual @ mean - intercept) ** 2

@@ -13,7 +13,7 @@ from ridgeline.plans.common import load_impressions
 from ridgeline.session import materialize, spread, work_dir
 from ridgeline.sources.messages import Topic, write_messages
 from ridgeline.sources.tables import read_spec, read_table, slice_bounds, to_epoch_ms
-from ridgeline.spec import EVENT_TIME
+from ridgeline.spec import EVENT_TIME, LABEL
 
 ORIGIN = "2018-02-01 00:00:00"
 TOPIC = "impression_slices"
@@ -118,6 +118,27 @@ def quarantine_messages(spark: SparkSession, table_dir: str) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
 
 
+def recover_rejected_rows(spark: SparkSession, table_dir: str, topic: Topic | None = None) -> DataFrame:
+    """The sound rows of message records that the streaming fit rejects whole, published again.
+
+    Nothing is repaired: a row counts if it is an object with a label of 0 or 1
+    and every exported field as a number.  Records that break off give their
+    complete objects.  Each record's sound rows are published to ``topic`` as one new
+    record with its key, place and time, so they join the window they were meant for.
+    """
+    spec = read_spec(spark, table_dir)
+    place = ["topic", "partition", "offset"]
+    rejected = M.decode_records(_records(spark, table_dir), spec).where(F.col("reason").isNotNull())
+    rows = materialize(M.sound_objects(rejected, spec, [*place, "timestamp", "key"]), durable=True)
+    fields = F.to_json(F.struct(LABEL, *[F.col(f"`{c}`") for c in spec.exported]))
+    messages = rows.groupBy(*place, "timestamp", "key").agg(F.array_sort(F.collect_list(F.struct("position", fields.alias("json")))).alias("r"))
+    value = F.concat(F.lit("["), F.array_join("r.json", ","), F.lit("]"))
+    if topic is None:
+        topic = Topic(TOPIC, path=os.path.join(work_dir(spark, "recover_rejected_rows"), "records"))
+    write_messages(messages.select(*place, "timestamp", "key", value.alias("value")), topic)
+    return rows.drop("timestamp", "key")
+
+
 def infer_message_schema(spark: SparkSession, table_dir: str) -> DataFrame:
     """Field names seen in any message object with their narrowest type and fill counts."""
     several, single = F.from_json("value", "array<map<string,string>>"), F.from_json("value", "map<string,string>")
