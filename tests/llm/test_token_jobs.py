@@ -7,6 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from ridgeline.llm import bpe_count, packing, token_files
+from ridgeline.llm.encoding import TextEncoder
 from ridgeline.llm.tables import open_store
 
 
@@ -23,6 +24,18 @@ def test_counts_equal_the_library(odd_docs, no_docs, vocabulary):
     assert bpe_count.count_tokens(no_docs, path).count() == 0
 
 
+def test_words_met_before_keep_their_ids(vocabulary):
+    """Made-up texts with every kind of gap between words, twice, so that the second round comes from memory."""
+    rng = np.random.default_rng(3)
+    parts = ["a", "The", "é", "Üb", ".", ",", "\n", " ", " ", " ", "'s", "1", "漢", "\t", "\r", "<|endoftext|>", "\u00a0", "İ"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 14))) for _ in range(3000)] + ["x.\nWas, it.\n\nNo", ""]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        library, encoder = Tokenizer.from_file(vocabulary(name)), TextEncoder(vocabulary(name))
+        wanted = [library.encode(t, add_special_tokens=False).ids for t in texts]
+        for _ in range(2):
+            assert [np.frombuffer(i, encoder.dtype).tolist() for i in encoder.encode(texts)] == wanted
+
+
 def test_files_round_trip_in_order_and_give_single_documents(odd_docs, no_docs, vocabulary):
     path = vocabulary("byte_bpe_50k.json")
     index = token_files.write_token_files(odd_docs, path, end_id=0)
