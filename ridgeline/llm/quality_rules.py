@@ -3,7 +3,9 @@
 Fixed cutoffs suit one kind of text and spoil another.  Here every language and
 source keeps a quantile sketch of each measure; sketches merge, so small groups
 borrow the one of their language or of the whole corpus.  A document fails when
-a measure lies far outside the usual range of its own group.
+a measure lies far outside the usual range of its own group.  Each end of that
+range follows from the median and the quartile on its other side, so poor texts
+do not widen the cutoff meant for them while they are fewer than half of a group.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Measure, how it follows from the counts, and how far it may always lie beyond the middle half of its group.
+# Measure, how it follows from the counts, and how far it may always lie from the median of its group.
 MEASURES = (
     ("word_length", "word_chars / n_words", 2.0),
     ("symbol_share", "n_symbols / word_chars", 0.05),
@@ -30,8 +32,8 @@ MEASURES = (
 )
 # Smallest group that is judged by its own quantiles.
 LEAST_GROUP = 200
-# Cutoffs lie this many times the middle half's width beyond it.
-SPREAD = 3.0
+# Cutoffs lie this many times the distance between the median and the opposite quartile beyond the median.
+SPREAD = 6.0
 
 
 def count_features(text: str) -> tuple[int, int, int, int, int]:
@@ -68,9 +70,11 @@ def _quantile_bounds(counts: DataFrame) -> DataFrame:
     )
     bounds = []
     for name, _, slack in MEASURES:
-        low, high = (F.kll_sketch_get_quantile_double(chosen(name), F.lit(q)) for q in (0.25, 0.75))
-        margin = SPREAD * (high - low) + slack
-        bounds += [(low - margin).alias(f"{name}_low"), (high + margin).alias(f"{name}_high")]
+        low, middle, high = (F.kll_sketch_get_quantile_double(chosen(name), F.lit(q)) for q in (0.25, 0.5, 0.75))
+        bounds += [
+            (middle - SPREAD * (high - middle) - slack).alias(f"{name}_low"),
+            (middle + SPREAD * (middle - low) + slack).alias(f"{name}_high"),
+        ]
     return both.where(F.col("n") > 0).select(F.col("g.lang").alias("group_lang"), F.col("g.source").alias("group_source"), *bounds)
 
 

@@ -72,6 +72,14 @@ def test_rules_follow_each_group(spark, odd_docs, no_docs):
     assert quality_rules.apply_quality_rules(odd_docs).count() == odd_docs.count() and quality_rules.apply_quality_rules(no_docs).count() == 0
 
 
+def test_rules_reject_poor_texts_that_are_nearly_half_of_a_source(spark):
+    # Made-up texts; the marks stand for leftovers of page markup.
+    words = lambda i, marks: " ".join(f"w{i}x{j}{'#' * marks}" for j in range(80))
+    rows = [(i, words(i, 1 + i % 5 if i < 270 else 0), "en", "web") for i in range(600)]
+    judged = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in judged.where("kept").collect()} == set(range(270, 600))
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr(jaccard_join, "SMALL_GROUP", 20)  # so that groups are split and compared in tiles
     rng = random.Random(8)
