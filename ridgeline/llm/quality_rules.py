@@ -1,8 +1,9 @@
 """Rule-based quality filter whose cutoffs follow each language and source.
 
 Fixed cutoffs suit one kind of text and spoil another.  Here every language and
-source keeps a quantile sketch of each measure; sketches merge, so small groups
-borrow the one of their language or of the whole corpus.  A document fails when
+source keeps a quantile sketch of each measure; sketches merge, so the cutoffs of
+small groups lean on those of their language and of the whole corpus, the more
+the fewer documents they have.  A document fails when
 a measure lies far outside the usual range of its own group.  Each end of that
 range follows from the median and the quartile on its other side, so poor texts
 do not widen the cutoff meant for them while they are fewer than half of a group.
@@ -11,10 +12,10 @@ do not widen the cutoff meant for them while they are fewer than half of a group
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.tables import written
@@ -30,7 +31,7 @@ MEASURES = (
     ("dup_lines_per_word", "n_dup_lines / n_words", 0.02),
     ("repeat_share", "n_repeat_words / n_words", 0.45),
 )
-# Smallest group that is judged by its own quantiles.
+# Smallest group that is judged by its own quantiles alone; the cutoffs of a smaller one count in proportion to its documents.
 LEAST_GROUP = 200
 # Cutoffs lie this many times the distance between the median and the opposite quartile beyond the median.
 SPREAD = 6.0
@@ -65,16 +66,19 @@ def _quantile_bounds(counts: DataFrame) -> DataFrame:
     everything = groups.agg(*sketch(F.kll_merge_agg_double))
     by_language = groups.alias("g").join(languages.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
     both = by_language.crossJoin(F.broadcast(everything.alias("a")))  # a single row
-    chosen = lambda m: (
-        F.when(F.col("n") >= LEAST_GROUP, F.col(f"g.{m}")).when(F.col("lang_n") >= LEAST_GROUP, F.col(f"l.{m}")).otherwise(F.col(f"a.{m}"))
-    )
+    own = lambda n: F.least(F.col(n) / LEAST_GROUP, F.lit(1.0))
+
+    def blended(cutoff: Callable[[Column], Column], measure: str) -> Column:
+        group, language, corpus = (cutoff(F.col(f"{level}.{measure}")) for level in "gla")
+        return own("n") * group + (1 - own("n")) * (own("lang_n") * language + (1 - own("lang_n")) * corpus)
+
+    quantile = F.kll_sketch_get_quantile_double
+    low, middle, high = F.lit(0.25), F.lit(0.5), F.lit(0.75)
+    lowest = lambda s: quantile(s, middle) - SPREAD * (quantile(s, high) - quantile(s, middle))
+    highest = lambda s: quantile(s, middle) + SPREAD * (quantile(s, middle) - quantile(s, low))
     bounds = []
     for name, _, slack in MEASURES:
-        low, middle, high = (F.kll_sketch_get_quantile_double(chosen(name), F.lit(q)) for q in (0.25, 0.5, 0.75))
-        bounds += [
-            (middle - SPREAD * (high - middle) - slack).alias(f"{name}_low"),
-            (middle + SPREAD * (middle - low) + slack).alias(f"{name}_high"),
-        ]
+        bounds += [(blended(lowest, name) - slack).alias(f"{name}_low"), (blended(highest, name) + slack).alias(f"{name}_high")]
     return both.where(F.col("n") > 0).select(F.col("g.lang").alias("group_lang"), F.col("g.source").alias("group_source"), *bounds)
 
 

@@ -80,6 +80,14 @@ def test_rules_reject_poor_texts_that_are_nearly_half_of_a_source(spark):
     assert {r.doc_id for r in judged.where("kept").collect()} == set(range(270, 600))
 
 
+def test_rules_do_not_switch_at_a_group_size(spark):
+    # Made-up texts: marks are usual in the small source and rare in its language.
+    words = lambda i, mark: " ".join(f"w{i}x{j}{mark}" for j in range(80))
+    rows = [(i, words(i, "#" if i < 199 else ""), "en", "code" if i < 199 else "web") for i in range(800)]
+    judged = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert judged.where("kept").count() == 800
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr(jaccard_join, "SMALL_GROUP", 20)  # so that groups are split and compared in tiles
     rng = random.Random(8)
