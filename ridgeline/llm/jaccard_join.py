@@ -31,10 +31,9 @@ RECALL = 0.9999
 SMALL_GROUP = 1_000
 # How often a group is split by sampled shingles before it is compared in tiles.
 LEVELS = 3
-# Freshly sampled shingles along which each member of a large group goes on, and how many a level
-# has for its groups to pick from, so that groups do not all fail the same pair.
+# Freshly sampled shingles along which each member of a large group goes on.  Every run has its own
+# on each level, so that a pair's chances in different runs are independent.
 BRANCHES = 2
-CHOICES = 8
 
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -81,7 +80,7 @@ def _sets(docs: DataFrame, runs: int) -> DataFrame:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher()
-        salts = _mixed(np.arange(1, runs + (LEVELS - 1) * CHOICES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        salts = _mixed(np.arange(1, runs * (1 + (LEVELS - 1) * BRANCHES) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         for batch in batches:
             sizes, classes, chosen = [], [], []
             for text in batch.column(1).to_pylist():
@@ -103,7 +102,7 @@ def _meeting_groups(classes: DataFrame, runs: int) -> DataFrame:
     """``class_id`` and ``meets``: the small groups in which each class is compared, none of them of a single class."""
     path_of = lambda *parts: F.xxhash64(*parts).alias("path")
     level = classes.select("class_id", F.posexplode(F.slice("sampled", 1, runs)).alias("run", "shingle"))
-    level = level.select("class_id", path_of("run", "shingle"))
+    level = level.select("class_id", "run", path_of("run", "shingle"))
     found = None
     for depth in range(1, LEVELS + 1):
         level = written(level, f"join_level_{depth}")
@@ -111,15 +110,15 @@ def _meeting_groups(classes: DataFrame, runs: int) -> DataFrame:
         sized = level.join(sizes, "path")
         small = sized.where(F.col("n") <= SMALL_GROUP).select("class_id", F.col("path").alias("meets"))
         found = small if found is None else found.unionByName(small)
-        large = sized.where(F.col("n") > SMALL_GROUP)
+        large = sized.where(F.col("n") > SMALL_GROUP)  # all members of a group are in the same run
         if not sizes.where(F.col("n") > SMALL_GROUP).head(1):
             break
         if depth < LEVELS:
-            # Every member goes on along freshly sampled shingles; the path says which samples its group uses.
-            pick = F.pmod("path", F.lit(CHOICES // BRANCHES)).cast("int") * BRANCHES
-            fresh = F.posexplode(F.slice("sampled", pick + runs + (depth - 1) * CHOICES + 1, F.lit(BRANCHES))).alias("run", "shingle")
-            split = large.join(classes.select("class_id", "sampled"), "class_id").select("class_id", "path", fresh)
-            level = split.select("class_id", path_of("path", "run", "shingle"))
+            # Every member goes on along the samples that its run has for this level.
+            before = runs * (1 + (depth - 1) * BRANCHES)
+            fresh = F.posexplode(F.slice("sampled", F.col("run") * BRANCHES + before + 1, F.lit(BRANCHES))).alias("branch", "shingle")
+            split = large.join(classes.select("class_id", "sampled"), "class_id").select("class_id", "run", "path", fresh)
+            level = split.select("class_id", "run", path_of("path", "branch", "shingle"))
         else:
             # Sets that no sample could part are compared in tiles: every two of the group's tiles meet once.
             tiles = F.ceil(F.col("n") * 2 / SMALL_GROUP).cast("int")

@@ -110,6 +110,16 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs, monkeypatch
     assert kept.columns == odd_docs.columns and kept.count() == 9  # of the equal texts 6 and 7 one row stays
 
 
+def test_near_duplicates_keep_the_wanted_recall_where_every_group_is_split(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SMALL_GROUP", 1)  # so that pairs are split on every level
+    # Both texts of a pair have 35 shingles and share 20, so their similarity is 0.4.
+    text = lambda i, half: " ".join([f"{i}x{j}" for j in range(24)] + [f"{i}y{half}y{j}" for j in range(15)])
+    rows = [(2 * i + half, text(i, half)) for i in range(3000) for half in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = jaccard_join.near_duplicates(docs, threshold=0.4, recall=0.99).where("n_links = 1").count() // 2
+    assert found >= 0.985 * 3000
+
+
 def test_connected_groups_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, 101), (102, 101)]
     found = dict(jaccard_join.connected(spark.createDataFrame(edges, "a long, b long")).collect())
