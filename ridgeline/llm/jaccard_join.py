@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.tables import written
@@ -75,27 +75,32 @@ def runs_for(recall: float, threshold: float) -> int:
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - meets)))
 
 
+def _row_key() -> Column:
+    """A number for a row's id and text: ids may be missing or stand for several texts."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
+
+
 def _sets(docs: DataFrame, runs: int) -> DataFrame:
-    """Per document the hash of its shingle set, the set's size and the shingle sampled on each level and run."""
+    """Per document its row key, the hash of its shingle set, the set's size and the shingle sampled on each level and run."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher()
         salts = _mixed(np.arange(1, runs * (1 + (LEVELS - 1) * BRANCHES) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         for batch in batches:
             sizes, classes, chosen = [], [], []
-            for text in batch.column(1).to_pylist():
+            for text in batch.column(2).to_pylist():
                 shingles = hasher.shingles(text)
                 sizes.append(len(shingles))
                 classes.append(int(_mixed(shingles).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else 0)
                 lowest = [int(_mixed(shingles ^ s).min().view(np.int64)) for s in salts] if len(shingles) else []
                 chosen.append(lowest)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(classes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(chosen, pa.list_(pa.int64()))],
-                ["doc_id", "set_hash", "set_size", "sampled"],
+                [*batch.columns[:2], pa.array(classes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(chosen, pa.list_(pa.int64()))],
+                ["doc_id", "row_key", "set_hash", "set_size", "sampled"],
             )
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(sample, "doc_id long, set_hash long, set_size int, sampled array<long>")
+    rows = docs.select(F.col("doc_id").cast("long"), _row_key().alias("row_key"), F.coalesce("text", F.lit("")).alias("text"))
+    return rows.mapInArrow(sample, "doc_id long, row_key long, set_hash long, set_size int, sampled array<long>")
 
 
 def _meeting_groups(classes: DataFrame, runs: int) -> DataFrame:
@@ -238,55 +243,76 @@ def connected(edges: DataFrame) -> DataFrame:
         state = now
 
 
-def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id``, ``n_links`` and ``group_id``.
+def _grouped(docs: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Per row ``doc_id``, ``row_key``, ``set_size``, and of texts with shingles ``least_id``, ``n_links`` and ``first``.
 
-    ``class_id`` is the smallest id among documents with the same shingle set;
-    ``n_links`` counts the other classes that are similar to it; ``group_id`` is the
-    smallest class that links lead to.  A document without partners is its own
-    class and group.
-
-    Texts of fewer than five words are compared as a whole.  Null and empty texts
-    have no shingles and are never linked, nor are rows with a null id, which come
-    back with null ids; repeated rows come back as often as given; other columns
-    are not carried; an empty table gives no rows.
+    A class goes by the row key of one of its rows, the one with the smallest id.
+    ``first`` names the class with the smallest id among those that links connect:
+    ``no_id``, ``least_id`` and ``class_id``.
     """
     runs = runs_for(recall, threshold)
     sets = written(_sets(docs, runs), "shingle_samples")
-    some = sets.where("set_size > 0 and doc_id is not null")
-    classes = some.groupBy("set_hash", "set_size").agg(F.min("doc_id").alias("class_id"), F.any_value("sampled").alias("sampled"))
+    by_id = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    classes = sets.where("set_size > 0").groupBy("set_hash", "set_size").agg(F.min(by_id).alias("row"), F.any_value("sampled").alias("sampled"))
+    classes = classes.select("set_hash", "set_size", F.col("row.row_key").alias("class_id"), F.col("row.doc_id").alias("least_id"), "sampled")
     classes = written(classes, "shingle_classes")
     meets = _meeting_groups(classes, runs)
     meets = meets.groupBy("class_id").agg(F.collect_set("meets").alias("meets"))  # a few per run and level
-    texts = docs.select(F.col("doc_id").cast("long").alias("text_id"), "text").where("text is not null")
-    members = meets.join(texts, F.col("class_id") == F.col("text_id")).dropDuplicates(["class_id"])
+    texts = docs.where("text is not null").select(_row_key().alias("text_key"), "text")
+    members = meets.join(texts, F.col("class_id") == F.col("text_key")).dropDuplicates(["class_id"])
     links = written(_links(members.select("class_id", "text", "meets"), threshold), "shingle_links")
     groups = connected(links.select(F.col("class_id").alias("a"), F.col("leader").alias("b")))
     degrees = links.groupBy(F.col("class_id").alias("linked_id")).agg(F.sum("links").alias("n_links"))
-    named = classes.select("set_hash", "set_size", "class_id").join(degrees, F.col("class_id") == F.col("linked_id"), "left")
+    named = classes.drop("sampled").join(degrees, F.col("class_id") == F.col("linked_id"), "left")
     named = named.join(groups, F.col("class_id") == F.col("member"), "left")
     named = named.select(
         F.col("set_hash").alias("class_hash"),
         F.col("set_size").alias("class_size"),
         "class_id",
+        "least_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("group_id", "class_id").alias("group_id"),
+        F.coalesce("group_id", "class_id").alias("linked_part"),
     )
+    named = written(named, "shingle_groups")
+    by_id = F.struct(F.col("least_id").isNull().alias("no_id"), "least_id", "class_id")
+    named = named.join(named.groupBy("linked_part").agg(F.min(by_id).alias("first")), "linked_part")
+    named = named.select("class_hash", "class_size", "least_id", "n_links", "first")
     same = (F.col("set_hash") == F.col("class_hash")) & (F.col("set_size") == F.col("class_size")) & (F.col("set_size") > 0)
-    return sets.join(named, same, "left").select(
+    return sets.drop("sampled").join(named, same, "left").select("doc_id", "row_key", "set_size", "least_id", "n_links", "first")
+
+
+def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
+    """One row per document: ``doc_id``, ``class_id``, ``n_links`` and ``group_id``.
+
+    ``class_id`` is the smallest id among documents with the same shingle set;
+    ``n_links`` counts the other classes that are similar to it; ``group_id`` is the
+    smallest class that links lead to.  A document without partners is its own
+    class and group.
+
+    Texts of fewer than five words are compared as a whole.  Null and empty texts
+    have no shingles and are never linked.  Rows are compared by their texts, also
+    when they share an id or have none; a class or group without any id has a null
+    one.  Repeated rows come back as often as given; other columns are not carried;
+    an empty table gives no rows.
+    """
+    return _grouped(docs, threshold, recall).select(
         "doc_id",
-        F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.coalesce("least_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("group_id", "doc_id").alias("group_id"),
+        F.coalesce("first.least_id", "doc_id").alias("group_id"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """The documents, all columns, without near duplicates: of each group the one with the smallest id stays.
+    """The documents, all columns, without near duplicates: of each group one with the smallest id stays.
 
-    Rows that repeat an id count as copies of one document.  Documents without an
-    id or without text have no duplicates and all stay.
+    Different texts that share an id are documents of their own, and so are texts
+    without an id.  Documents without text have no duplicates and stay; of rows that
+    repeat both id and text one stays.
     """
-    kept = near_duplicates(docs, threshold, recall).where("doc_id = group_id").select(F.col("doc_id").alias("kept id")).distinct()
-    first = docs.join(kept, docs["doc_id"] == kept["kept id"], "left_semi").dropDuplicates(["doc_id"])
-    return first.unionByName(docs.where(docs["doc_id"].isNull()))
+    alone = F.col("set_size") == 0
+    kept = _grouped(docs, threshold, recall).where(alone | (F.col("row_key") == F.col("first.class_id")))
+    kept = kept.select(F.col("row_key").alias("kept key"), (alone & F.col("doc_id").isNull()).alias("kept each")).distinct()
+    found = docs.withColumn("row key", _row_key()).join(kept, F.col("row key") == F.col("kept key"))
+    found = found.withColumn("kept each", F.when(F.col("kept each"), F.monotonically_increasing_id()))
+    return found.dropDuplicates(["row key", "kept each"]).drop("row key", "kept key", "kept each")

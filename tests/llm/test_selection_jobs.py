@@ -120,6 +120,15 @@ def test_near_duplicates_keep_the_wanted_recall_where_every_group_is_split(spark
     assert found >= 0.985 * 3000
 
 
+def test_near_duplicates_go_by_text_where_ids_repeat_or_are_missing(spark):
+    text = lambda name: " ".join(f"{name}{j}" for j in range(60))
+    rows = [(1, text("a")), (1, text("b")), (2, text("b") + " end"), (3, text("c")), (None, text("c") + " end")]
+    rows += [(None, text("d")), (None, text("d")), (None, text("d") + " end"), (None, None), (None, None), (4, text("e")), (4, text("e"))]
+    kept = jaccard_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    of = Counter((r.doc_id, r.text and r.text[0]) for r in kept)
+    assert of == {(1, "a"): 1, (1, "b"): 1, (3, "c"): 1, (None, "d"): 1, (None, None): 2, (4, "e"): 1}
+
+
 def test_connected_groups_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, 101), (102, 101)]
     found = dict(jaccard_join.connected(spark.createDataFrame(edges, "a long, b long")).collect())
