@@ -88,13 +88,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, rows_per_block: int
     queries by ``vec_id``.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``; ties go to the smaller ``vec_id``.  Vectors of another length than
     the query's are no candidates; rows that repeat an id are candidates of their
-    own and share one answer as queries; no rows give no rows.
+    own and a single query, by the lowest vector if they differ; no rows give no rows.
     """
     vectors = written(vectors, "search_vectors")
     store = written(_blocks(vectors, "v", rows_per_block), "search_blocks")
     slots = max(1, store.count())
     store = store.withColumn("slot", F.pmod(F.xxhash64("v_vec_id"), F.lit(slots)))
-    queries = vectors.where(is_query)
+    queries = written(vectors.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector")), "search_queries")
     largest = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     bound = vectors.agg(F.max(largest)).first()[0] or 0.0
     bound = min(bound, float(1 << 61))

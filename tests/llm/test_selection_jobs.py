@@ -61,6 +61,13 @@ def test_top_k_equals_brute_force(spark):
     assert few.count() == 2 and topk.top_k(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_top_k_answers_a_repeated_query_once(spark):
+    rows = [(0, [1.0]), (0, [1.0])] + [(i, [float(i)]) for i in range(1, 40)]
+    table = topk.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = sorted(topk.top_k(table, F.col("vec_id") == 0, k=20).collect(), key=lambda r: r.rank)
+    assert [(r.rank, r.vec_id) for r in found] == [(n + 1, 39 - n) for n in range(20)]
+
+
 def test_rules_follow_each_group(spark, odd_docs, no_docs):
     words = lambda i, mark="": " ".join(f"w{i}x{j}{mark}" for j in range(80))
     rows = [(i, words(i, "#" if i >= 300 else ""), "en", "code" if i >= 300 else "web") for i in range(600)]
