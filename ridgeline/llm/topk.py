@@ -26,12 +26,12 @@ EXACT_FLOAT = float(1 << 53)
 def whole_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 64) -> DataFrame:
     """``vec_id`` and ``vector``: each component times ``scale``, rounded down; broken vectors are left out.
 
-    Null vectors and vectors with a null, NaN or infinite component take no part.
+    Null and empty vectors and those with a null, NaN or infinite component take no part.
     """
     parts = F.col(vector_col).cast("array<double>")
     sound = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     whole = F.transform(parts, lambda x: F.floor(x * F.lit(float(scale))))
-    return vectors.where(F.col(id_col).isNotNull() & parts.isNotNull() & sound).select(
+    return vectors.where(F.col(id_col).isNotNull() & (F.size(parts) > 0) & sound).select(
         F.col(id_col).cast("long").alias("vec_id"), whole.alias("vector")
     )
 

@@ -49,7 +49,7 @@ def test_shards_are_even_and_slots_have_no_gaps(spark, odd_docs, no_docs):
 def test_top_k_equals_brute_force(spark):
     rng = random.Random(2)
     vectors = [[rng.randint(-3, 3) / 2 for _ in range(4)] for _ in range(300)] + [[1.0, 0.5, 0.0, 1.0]] * 60
-    rows = list(enumerate(vectors)) + [(400, None), (401, [1.0, None, 0.0, 0.0]), (402, [float("nan")] * 4), (403, [float("inf")] * 4)]
+    rows = list(enumerate(vectors)) + [(400, None), (401, [1.0, None, 0.0, 0.0]), (402, [float("nan")] * 4), (403, [float("inf")] * 4), (450, [])]
     table = topk.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
     found = defaultdict(list)
     for r in sorted(topk.top_k(table, F.col("vec_id") % 50 == 0, k=7, rows_per_block=64).collect(), key=lambda r: r.rank):
