@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm import bpe_count, hashed_words, jaccard_join, mixing, packing, quality_model, quality_rules, sharding, token_files, topk, toxicity
+from ridgeline.llm import bpe_count, hashed_words, jaccard_join, mixing, packing, quality_model, quality_rules, repeated_passages, sharding, token_files, topk, toxicity
 from ridgeline.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -95,3 +95,9 @@ def score_toxicity(spark: SparkSession, table_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, labels_of(spark, table_dir, "toxic").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(model, F.col("text"), spark).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def remove_repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What stays of every document when all passages of 35 words or more that occur twice are gone."""
+    left = repeated_passages.remove_repeats(read_table(spark, table_dir, "documents"), size=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

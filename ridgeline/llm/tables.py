@@ -6,6 +6,8 @@ The folders stay until the owner of the checkpoint folder clears it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
@@ -20,6 +22,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, key: str, name: str) -> DataFrame:
+    """The same rows, written once in buckets by ``key``, so that joins on it never shuffle them again.
+
+    There are as many buckets as the session has shuffle partitions, up to Spark's limit for a table.
+    """
+    spark = df.sparkSession
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 100_000)
+    table = f"{name}_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, key).write.option("compression", "zstd").option("path", work_dir(spark, name))
+    writer.bucketBy(buckets, key).saveAsTable(table)
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # the catalogue forgets the name; the files stay in the work folder
+    return rows
+
+
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
     """The file system that a path or URI names, and the path within it."""
     if path.startswith("file:/") and not path.startswith("file://"):
