@@ -40,7 +40,6 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-_REACH = 1024
 _NOTHING = (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
 
 
@@ -93,16 +92,17 @@ def window_hashes(words: np.ndarray, length: int, factor: np.uint64) -> np.ndarr
 
 
 def lowest_of(hashes: np.ndarray, reach: int) -> np.ndarray:
-    """For each place the one with the lowest hash among it and those after it, ``reach`` in all (1,024 at most)."""
-    place = np.arange(len(hashes), dtype=np.uint64)
-    low = np.uint64(_REACH - 1)
-    keys, width = hashes & ~low | place & low, 1
+    """For each place the one with the lowest hash among it and those after it, ``reach`` in all, and of equal ones the first.
+
+    So equal windows have it in the same place within them, also where they overlap.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys, width = hashes & ~low | np.arange(len(hashes), dtype=np.uint64), 1
     while width < reach:
         step = min(width, reach - width)
         keys = np.minimum(keys[: max(0, len(keys) - step)], keys[step:])
         width += step
-    place = place[: len(keys)]
-    return (place + (keys - place & low)).astype(np.int64)
+    return (keys & low).astype(np.int64)
 
 
 class _Windows:
@@ -138,7 +138,7 @@ class _Windows:
         hash and, if asked for, the hash of all words in these windows.
         """
         hashes = window_hashes(self.words, length, _FACTORS[0])
-        stands = lowest_of(hashes, min(_REACH, self.size - length + 1))[self.starts]
+        stands = lowest_of(hashes, self.size - length + 1)[self.starts]
         begin = np.flatnonzero(np.diff(stands, prepend=-1))
         if not len(begin):
             return _NOTHING

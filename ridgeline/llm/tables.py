@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from ridgeline.session import work_dir
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """The same rows, read from a Parquet table written now under the shared work folder."""
+def written(df: DataFrame, name: str, *by: str) -> DataFrame:
+    """The same rows, read from a Parquet table written now under the shared work folder, in folders ``by`` columns."""
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").partitionBy(*by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

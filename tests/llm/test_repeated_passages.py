@@ -35,7 +35,7 @@ def corpus(rng, size):
             parts.insert(rng.randint(0, 3), rng.choice(shared))
         gap = rng.choice([" ", "  ", "\n", "\t\x0b", "\r\n", "\x0c "])
         texts.append(gap.join(w for p in parts for w in p))
-    texts += texts[:10] + [" ".join(["again"] * 3 * size), " ".join(["a", "b", "c"] * size), " ".join(some(size)), None, "", " \n "]
+    texts += texts[:10] + [" ".join(["again"] * 3 * size), " ".join(["a", "b", "c"] * size), *(" ".join(f"{n}.{i // (size + 9)}" for i in range(9 * size)) for n in range(30)), " ".join(some(size)), None, "", " \n "]
     return texts
 
 
