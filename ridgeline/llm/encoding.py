@@ -5,7 +5,8 @@ byte-level nor word-level vocabularies join characters across a single space
 between two words, nor across the step from a Latin letter to a comma or full
 stop, nor across a line break.  So a text is cut there and only words new to
 this worker go through the library; the ids are the ones it gives for the whole
-text.
+text.  Many texts are encoded together, so that a word is looked up once for all
+of them.
 """
 
 from __future__ import annotations
@@ -16,22 +17,26 @@ from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
 
 from ridgeline.llm.bpe_count import byte_symbols
+from ridgeline.llm.word_hashes import Pieces
 
 # A worker forgets its remembered words beyond this many, which bounds its memory.
 REMEMBERED_WORDS = 1_200_000
+# Texts of about this many characters are encoded together.
+TOGETHER = 8 << 20
 
 # A space next to other white space belongs to a longer run, which must stay in one piece.
 _RUN_OF_SPACES = re.compile(r" (?:\s|(?<=\s ))")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-_LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+_LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:#*$%&]*)")
 _BYTE_SYMBOLS = dict(enumerate(byte_symbols()))
 
 
-class _Words(dict):
-    """Ids of words as they stand after a space, learned when first met."""
+class _Learned(dict):
+    """Ids of pieces of text, learned when first met."""
 
     def __init__(self, learn: Callable[[str], bytes]):
         self.learn = learn
@@ -52,13 +57,13 @@ class TextEncoder:
         self.model = self.tokenizer.model
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
         self.dtype = np.dtype(f"<u{self.width}")
-        self.words = _Words(self._learn)
+        self.words = _Learned(self._learn)  # as they stand after a space
         self.code = "H" if self.width == 2 else "I"
         # A plain Latin word goes straight to the merges if the file turns it into one of these forms.
         forms = (("Ġ", str), ("", str.lower))
         probes = ("Straße", "NATÜRLICH", "déjà", "the")
         self.form = next((f for f in forms if all(self._merge(w, *f) == self._ids(" " + w) for w in probes)), None)
-        self.marks = {mark: self._ids(mark) for mark in ("", ",", ".", "\n")}
+        self.marks = _Learned(self._ids)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
@@ -86,13 +91,39 @@ class TextEncoder:
     def encode(self, texts: list[str], end_id: int | None = None) -> list[bytes]:
         """The ids of each text as bytes, with ``end_id`` after each when given; an empty text has no other id."""
         end = b"" if end_id is None else end_id.to_bytes(self.width, "little")
-        ids_of = self.words.__getitem__
-        out = []
-        for text in texts:
-            first, *rest = _BETWEEN_WORDS.split(text) if _RUN_OF_SPACES.search(text) else text.split(" ")
-            out.append(b"".join([self._ids(first), *map(ids_of, rest), end]))
+        out: list[bytes] = []
+        begin = size = 0
+        for i, text in enumerate(texts):
+            size += len(text)
+            if size >= TOGETHER or i == len(texts) - 1:
+                out += [ids + end for ids in self._together(texts[begin : i + 1])]
+                begin, size = i + 1, 0
         return out
 
+    def _together(self, texts: list[str]) -> list[bytes]:
+        uneven = [i for i, text in enumerate(texts) if _RUN_OF_SPACES.search(text) or text[:1] == " " or text[-1:] == " "]
+        apart = {i: self._one_by_one(texts[i]) for i in uneven}
+        pieces = Pieces([b"" if i in apart else text.encode() for i, text in enumerate(texts)], b" ")
+        word, different = pd.factorize(pieces.hashes)
+        some = np.zeros(len(different), np.int64)
+        some[word] = np.arange(len(word))  # any place where the word stands
+        ids = [self.words[piece] for piece in pieces.texts(some)]
+        # A text's first word has no space before it, so it gets ids of its own.
+        full = np.flatnonzero(np.diff(pieces.begins))
+        word[pieces.begins[full]] = len(ids) + np.arange(len(full))
+        ids += [self._ids(piece) for piece in pieces.texts(pieces.begins[full])]
+
+        known, lengths = np.frombuffer(b"".join(ids), self.dtype), np.array([len(i) for i in ids], np.int64) // self.width
+        taken = lengths[word]
+        ends = np.concatenate([[0], np.cumsum(taken)])
+        found = known[np.repeat((np.cumsum(lengths) - lengths)[word] - ends[:-1], taken) + np.arange(ends[-1])]
+        bounds = ends[pieces.begins]
+        return [apart.get(i) or found[bounds[i] : bounds[i + 1]].tobytes() for i in range(len(texts))]
+
+    def _one_by_one(self, text: str) -> bytes:
+        first, *rest = _BETWEEN_WORDS.split(text)
+        return b"".join([self._ids(first), *map(self.words.__getitem__, rest)])
+
 
 @lru_cache(maxsize=2)
 def text_encoder(vocabulary_file: str) -> TextEncoder:

@@ -99,7 +99,9 @@ def fill_windows(lengths: list[int], owed: np.ndarray, window: int, smallest: in
         yield [(int(q), int(served[q])) for q in np.flatnonzero(served)]
 
 
-def _pack_part(part: int, rows: list[dict], window: int, smallest: int, owed: dict, windows_per_part: int) -> Iterator[tuple]:
+def _pack_part(
+    part: int, rows: list[dict], window: int, smallest: int, owed: dict, windows_per_part: int, with_ids: bool
+) -> Iterator[tuple]:
     """Fill the windows of one part from its rows, the slices of documents that fall into it."""
     queues: dict[str | None, list[dict]] = {}
     for row in sorted(rows, key=lambda r: (r["source"] is not None, r["source"] or "", r["queue_at"])):
@@ -107,7 +109,7 @@ def _pack_part(part: int, rows: list[dict], window: int, smallest: int, owed: di
     names = list(queues)
     lengths = [sum(r["slice_tokens"] for r in queues[n]) for n in names]
     at = [[0, 0] for _ in names]  # document and token within it where each queue stands
-    at_ids = [b""] * len(names)  # that document's ids as 32-bit numbers
+    at_ids = [memoryview(b"")] * len(names)  # that document's ids as 32-bit numbers
     credit = np.array([owed.get(n, 0.0) for n in names])
     for number, served in enumerate(fill_windows(lengths, credit, window, smallest)):
         offset = 0
@@ -117,14 +119,14 @@ def _pack_part(part: int, rows: list[dict], window: int, smallest: int, owed: di
                 row = docs[place[0]]
                 take = min(tokens, row["slice_tokens"] - place[1])
                 if not place[1]:
-                    wide = at_ids[queue] = np.frombuffer(row["ids"], f"<u{row['width']}").astype("<u4").tobytes()
+                    wide = at_ids[queue] = memoryview(np.frombuffer(row["ids"], f"<u{row['width']}").astype("<u4")).cast("B")
                 else:
                     wide = at_ids[queue]
                 ids = wide[4 * place[1] : 4 * (place[1] + take)]
                 sequence = part * (windows_per_part * 2) + number
                 yield (
                     row["doc_id"], row["slice_start"] + place[1], take, zlib.crc32(ids), row["doc_tokens"], sequence, offset,
-                    row["source"], ids,
+                    row["source"], bytes(ids) if with_ids else None,
                 )
                 offset += take
                 tokens -= take
@@ -200,10 +202,8 @@ def pack_documents(
         types = [pa.int64()] * 7 + [pa.string(), pa.binary()]
         for part, rows in parts_of():
             owed = {r["source"]: part * r["source_tokens"] % parts / parts for r in rows}
-            pieces = list(_pack_part(part, rows, window, smallest, owed, windows_per_part))
-            columns = [list(c) for c in zip(*pieces)]
-            if not with_ids:
-                columns[-1] = [None] * len(pieces)
+            pieces = list(_pack_part(part, rows, window, smallest, owed, windows_per_part, with_ids))
+            columns = zip(*pieces)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     packed = cut.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(pack, PIECES)

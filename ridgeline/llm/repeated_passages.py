@@ -23,57 +23,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.tables import bucketed, written
+from ridgeline.llm.word_hashes import WHITE_SPACE, Pieces, mixed
 
 # The search starts at the first halving of the wanted length with fewer than twice this many words.
 SHORTEST_WINDOW = 8
 # Texts are hashed in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 4 << 20
-# Words longer than this many bytes are hashed one by one.
-LONG_WORD = 512
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _NOTHING = (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """A well-spread 64-bit hash of 64-bit numbers."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts, one after another, and where each text's words begin (and the last one's end).
-
-    Words are runs of anything but space, tab, line feed, vertical tab, form feed and carriage return.
-    """
-    joined = b" " + b" ".join(texts) + b" " * 8
-    data = np.frombuffer(joined, np.uint8)
-    inside = ~_SPACE[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    start, length = edges[::2], edges[1::2] - edges[::2]
-    eight_from = np.ndarray(len(data) - 7, "<u8", joined, strides=(1,))
-    hashes = _mixed(length.astype(np.uint64) * _FACTORS[0] ^ eight_from[start] & _LOW_BYTES[np.minimum(length, 8)])
-    more, at = np.flatnonzero(length > 8), 8
-    while len(more) and at < LONG_WORD:
-        part = eight_from[start[more] + at] & _LOW_BYTES[np.minimum(length[more] - at, 8)]
-        hashes[more] = _mixed(hashes[more] * _FACTORS[1] ^ part)
-        at += 8
-        more = more[length[more] > at]
-    for i in more:
-        hashes[i] = xxhash.xxh3_64_intdigest(joined[start[i] : start[i] + length[i]])
-    begins = np.cumsum([1] + [len(t) + 1 for t in texts])
-    return hashes, np.searchsorted(start, begins)
-
-
 def lengths_up_to(words: int) -> list[int]:
     """Lengths from 1 to ``words``, each at most twice the one before."""
     lengths = [words]
@@ -87,7 +51,7 @@ def window_hashes(words: np.ndarray, length: int, factor: np.uint64) -> np.ndarr
     hashes, steps = words, lengths_up_to(length)
     for before, after in zip(steps, steps[1:]):
         step = after - before
-        hashes = _mixed(hashes[: max(0, len(hashes) - step)] * factor + hashes[step:])
+        hashes = mixed(hashes[: max(0, len(hashes) - step)] * factor + hashes[step:])
     return hashes
 
 
@@ -113,7 +77,8 @@ class _Windows:
     """
 
     def __init__(self, texts: list[bytes], dead: list[np.ndarray], size: int):
-        self.words, self.begins = word_hashes(texts)
+        pieces = Pieces(texts, WHITE_SPACE)
+        self.words, self.begins = pieces.hashes, pieces.begins
         self.size = size
         text = np.repeat(np.arange(len(texts)), np.diff(self.begins))
         self.starts = np.flatnonzero(text[: max(0, len(text) - size + 1)] == text[size - 1 :])
@@ -149,7 +114,7 @@ class _Windows:
         spans = np.zeros_like(found)
         if with_spans:  # the first and the last window overlap, so they hold every word between
             whole = window_hashes(self.words, self.size, _FACTORS[1])
-            spans = _mixed((whole[first] + (last - first).astype(np.uint64)) * _FACTORS[0] + whole[last])
+            spans = mixed((whole[first] + (last - first).astype(np.uint64)) * _FACTORS[0] + whole[last])
         return first, last + 1, found, spans
 
     def single(self, ranges: list[np.ndarray]) -> tuple[np.ndarray, ...]:
