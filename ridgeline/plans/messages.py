@@ -141,13 +141,11 @@ def recover_rejected_rows(spark: SparkSession, table_dir: str, topic: Topic | No
 
 def infer_message_schema(spark: SparkSession, table_dir: str) -> DataFrame:
     """Field names seen in any message object with their narrowest type and fill counts."""
-    several, single = F.from_json("value", "array<map<string,string>>"), F.from_json("value", "map<string,string>")
-    literals = F.filter(F.when(F.ltrim("value").startswith("{"), F.array(single)).otherwise(several), lambda m: m.isNotNull())
-    recs = _records_to_parse(spark, table_dir).select(
-        literals.alias("literals"), F.posexplode(M.object_fields(F.col("value"))).alias("place", "m")
+    elements = _records_to_parse(spark, table_dir).select(F.inline(M.json_elements(F.col("value"))))
+    objects = elements.where(F.startswith(F.schema_of_variant("kind"), F.lit("OBJECT"))).select(
+        F.from_json("text", "map<string,string>").alias("literal"), F.explode(F.variant_get("kind", "$", "map<string,variant>")).alias("field", "v")
     )
-    fields = recs.select(F.get("literals", "place").alias("literal"), F.explode("m").alias("field", "v"))
-    fields = fields.select("field", M.json_type(F.col("v"), F.try_element_at("literal", F.col("field"))).alias("t"))
+    fields = objects.select("field", M.json_type(F.col("v"), F.try_element_at("literal", F.col("field"))).alias("t"))
     agg = fields.groupBy("field").agg(
         F.count(F.lit(1)).alias("n_objects"),
         F.count_if(F.col("t") != "null").alias("n_nonnull"),
