@@ -44,6 +44,8 @@ def test_nodes_equal_a_plain_walk(spark):
     common = [("user", "hi"), ("assistant", "hello ü"), ("user", "bye")]
     conversations = {i: [(rng.choice(["user", "assistant"]), rng.choice(["a", "bb", "", "ccc"])) for _ in range(rng.randint(0, 6))] for i in range(200)}
     conversations |= {i: common[: rng.randint(1, 3)] for i in range(200, 300)} | {300: [("user", f"{i}") for i in range(15)]}
+    long = [("user", "long" * (i % 3)) for i in range(70)]
+    conversations |= {301: long, 302: long, 303: long[:12] + common, 304: long[:12] + common * 9, 305: long[:9], 306: [("user", "8")] * 9}
     rows = [(c, None if k == 0 else k, r or None, t or None, "x", "y") for c, turns in conversations.items() for k, (r, t) in enumerate(turns)]
     rng.shuffle(rows)
     turns = spark.createDataFrame([*rows, (None, 1, "user", "no conversation", None, None)], SCHEMA).repartition(5)
