@@ -26,9 +26,8 @@ MOMENTS = PARTIAL_SCHEMA.names
 class MomentLog:
     """Moment rows by batch under ``root``, and the state they are folded into."""
 
-    def __init__(self, spark: SparkSession, root: str, width: int):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.width = width
         self.rows_path = os.path.join(root, "rows")
         self.states_path = os.path.join(root, "states")
         self.folds_path = os.path.join(root, "folds")
@@ -56,7 +55,7 @@ class MomentLog:
         if state is not None:
             moments = moments.unionByName(state.select(*MOMENTS))
             held = held.unionByName(state.select(GROUP, "batches")).groupBy(GROUP).agg(F.flatten(F.collect_list("batches")).alias("batches"))
-        folded = merge_moments(moments, self.width).join(held.select(GROUP, F.array_sort("batches").alias("batches")), GROUP)
+        folded = merge_moments(moments).join(held.select(GROUP, F.array_sort("batches").alias("batches")), GROUP)
         name = uuid.uuid4().hex
         folded.write.parquet(os.path.join(self.states_path, name))
         self.spark.createDataFrame([(number, name)], "number long, name string").coalesce(1).write.mode("append").parquet(self.folds_path)

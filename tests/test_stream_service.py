@@ -64,11 +64,11 @@ def test_folds_count_every_batch_once(spark, scratch, monkeypatch):
     rng = np.random.default_rng(5)
     rows = [(int(b), int(w), rng.normal(size=3).tolist(), float(rng.integers(2))) for b in range(9) for w in {b // 3, b // 4} for _ in range(20)]
     table = spark.createDataFrame(rows, "batch long, w long, x array<double>, y double")
-    log = MomentLog(spark, scratch, 3)
+    log = MomentLog(spark, scratch)
 
     def add(*batches):
         for b in batches:
-            moments = merge_moments(partial_moments(table.where(F.col("batch") == b), "w", "x", "y", 3), 3)
+            moments = merge_moments(partial_moments(table.where(F.col("batch") == b), "w", "x", "y", 3))
             log.add(moments.withColumn("batch_id", F.lit(b).cast("long")))
 
     add(5, 0, 3)
@@ -83,7 +83,7 @@ def test_folds_count_every_batch_once(spark, scratch, monkeypatch):
     add(2, 4, 6)
     assert log.fold().count() == 3
     found = {r[GROUP]: r for r in log.reports(1).collect()}
-    expected = solve_groups(merge_moments(partial_moments(table, "w", "x", "y", 3), 3), 1)
+    expected = solve_groups(merge_moments(partial_moments(table, "w", "x", "y", 3)), 1)
     for r in expected.collect():
         assert found[r[GROUP]].n_rows == r.n_rows and found[r[GROUP]].n_batches == len({b for b, w, *_ in rows if w == r[GROUP]})
         np.testing.assert_allclose(found[r[GROUP]].coefficients, r.coefficients, atol=1e-9)
