@@ -36,6 +36,7 @@ FOOTER_SIZE = struct.calcsize(FOOTER)
 HEADER = "<II"  # magic number and size of a skippable frame
 IDS_HEADER = "<II"  # bytes per token id, number of documents
 HEADER_SIZE = struct.calcsize(HEADER)
+BLOCK_BYTES = 8 << 20  # that a reader of a whole file asks for at once
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 
 
@@ -84,10 +85,22 @@ class TokenFile:
 
     def ids(self, position: int) -> np.ndarray:
         """Token ids of the document at a position in the file; a damaged frame is an error."""
-        entry = self.entries[position]
-        frame = self.file.read_at(int(entry["packed"]), int(self.frame_at[position]))
+        return self._decoded(position, self.file.read_at(int(self.entries["packed"][position]), int(self.frame_at[position])))
+
+    def all_ids(self) -> Iterator[np.ndarray]:
+        """Token ids of all documents in order, read in blocks of whole frames."""
+        first = 0
+        while first < len(self.entries):
+            begin = int(self.frame_at[first])
+            end = max(first + 1, int(np.searchsorted(self.frame_at, begin + BLOCK_BYTES, "right")) - 1)
+            block = memoryview(self.file.read_at(int(self.frame_at[end]) - begin, begin))
+            for position in range(first, end):
+                yield self._decoded(position, block[self.frame_at[position] - begin : self.frame_at[position + 1] - begin])
+            first = end
+
+    def _decoded(self, position: int, frame: bytes | memoryview) -> np.ndarray:
         plain = self.decompressor.decompress(frame)
-        if xxhash.xxh64_intdigest(plain) & 0xFFFFFFFF != entry["checksum"]:
+        if xxhash.xxh64_intdigest(plain) & 0xFFFFFFFF != self.entries["checksum"][position]:
             raise ValueError(f"document {self.doc_ids[position]}: checksum differs")
         return np.frombuffer(plain, f"<u{self.width}")
 
@@ -145,7 +158,7 @@ def read_token_files(index: DataFrame) -> DataFrame:
             for path, start in zip(*(c.to_pylist() for c in batch.columns)):
                 file = TokenFile(path)
                 starts = start + np.cumsum(file.lengths) - file.lengths
-                sums = [zlib.crc32(file.ids(i).astype("<u4").tobytes()) for i in range(len(file.doc_ids))]
+                sums = [zlib.crc32(ids.astype("<u4").tobytes()) for ids in file.all_ids()]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(file.doc_ids, mask=file.doc_ids == NO_ID),

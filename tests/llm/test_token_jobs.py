@@ -98,3 +98,12 @@ def test_round_robin_holds_the_shares_of_every_window():
         for queue, tokens in window:
             given[queue] += tokens
         assert np.abs(given - np.array([600, 300, 100]) * i).max() <= 100
+
+
+def test_whole_token_files_are_read_in_blocks(spark, vocabulary, monkeypatch):
+    docs = spark.createDataFrame([(i, "some words " * (i % 7) * i) for i in range(200)], "doc_id long, text string").coalesce(1)
+    file = token_files.TokenFile(token_files.write_token_files(docs, vocabulary("byte_bpe_50k.json"), end_id=0).first().path)
+    single = [file.ids(i).tolist() for i in range(len(file.doc_ids))]
+    for block in (1, 500, token_files.BLOCK_BYTES):  # smaller than a frame, a few frames, the whole file
+        monkeypatch.setattr(token_files, "BLOCK_BYTES", block)
+        assert [ids.tolist() for ids in file.all_ids()] == single
