@@ -51,17 +51,23 @@ class WordHasher(dict):
                     self.rows = []
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, features: Features, most_rows: int) -> tuple[list, dict[int, int]]:
-    """A bounded sample of labelled texts, half of them of either label if there are enough.
+def labelled_texts(docs: DataFrame, labels: DataFrame, most_rows: int) -> tuple[DataFrame, dict[int, int]]:
+    """``label`` and ``text`` of a bounded sample of labelled documents, half of them of either label if there are enough.
 
-    ``labels`` has ``doc_id`` and ``label`` (0 or 1).  Returns ``(label, feature rows)``
-    of at most ``most_rows`` whole texts, those with the lowest hashes of their ids,
-    and how many documents carry each label.
+    ``labels`` has ``doc_id`` and ``label`` (0 or 1).  The sample has at most ``most_rows``
+    whole texts, those with the lowest hashes of their ids.  Also returns how many
+    documents carry each label.
     """
     known = docs.select(F.col("doc_id").cast("long")).join(labels.where("label in (0, 1)").select("doc_id", "label"), "doc_id")
     counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     halves = [known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows // 2) for label in (0, 1)]
     chosen = F.broadcast(halves[0].unionAll(halves[1]).distinct())  # at most most_rows rows
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
+    return texts.select(F.col("label").cast("int"), "text"), counts
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, features: Features, most_rows: int) -> list[tuple[int, np.ndarray]]:
+    """``(label, feature rows)`` of the texts that ``labelled_texts`` chooses."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(features)
@@ -71,11 +77,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, features: Features, most
             packed = pa.array([table[r].tobytes() for r in rows], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["label", "rows"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
     width = len(features(""))
-    found = texts.select(F.col("label").cast("int"), "text").mapInArrow(encode, "label int, rows binary").collect()
+    found = labelled_texts(docs, labels, most_rows)[0].mapInArrow(encode, "label int, rows binary").collect()
     sample = [(r.label, np.frombuffer(r.rows, np.int32).reshape(-1, width)) for r in found]
-    return sorted(sample, key=lambda r: (r[0], len(r[1]), r[1][:50].tobytes())), counts
+    return sorted(sample, key=lambda r: (r[0], len(r[1]), r[1][:50].tobytes()))
 
 
 def in_fold(folds: int, fold: int) -> Column:

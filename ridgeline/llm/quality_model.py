@@ -1,8 +1,9 @@
 """Quality classifier: random-indexing word vectors pooled per text, then a two-layer network in numpy.
 
 Every word feature has a sparse random index vector.  The vector of a word adds
-up its own index vectors and, learned from the sample, those of the words around
-it.  A text is the mean of its words' vectors, with its norm, its length and how
+up its own index vectors and those of the words around it in all documents; tasks
+sum these up and merge their sums, whose size depends on the number of buckets
+alone.  A text is the mean of its words' vectors, with its norm, its length and how
 often a word follows itself; a small network turns that into a probability, and
 a temperature makes it honest.
 """
@@ -16,11 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from ridgeline.llm.hashed_words import WordHasher, labelled_sample
+from ridgeline.llm.hashed_words import WordHasher, labelled_texts
 
 BUCKETS = 1 << 15
 DIM = 32
@@ -31,6 +33,8 @@ INPUTS = DIM + 3
 THRESHOLD = 0.3
 # Labelled texts that a fit uses at most.
 MOST_SAMPLES = 8_000
+# The tasks' context sums are first merged in this many places side by side, then in one.
+MERGE_PLACES = 16
 
 _LETTERS = re.compile(r"[^\W_]+")
 
@@ -53,21 +57,51 @@ def index_vectors(seed: int = 3) -> np.ndarray:
     return vectors
 
 
-def word_vectors(texts: list[np.ndarray]) -> np.ndarray:
-    """Index vectors plus the summed index vectors of each bucket's neighbours, scaled to the same length."""
-    own = index_vectors()
-    context = np.zeros_like(own)
-    for text in texts:
-        rows = np.vstack([text, np.full((CONTEXT, 3), -1, text.dtype)])
-        signal = own[rows[:, 0]] + own[rows[:, 1]] + own[rows[:, 2]]
-        signal[len(text) :] = 0
-        around = np.zeros_like(signal)
-        for o in range(1, CONTEXT + 1):
-            around[o:] += signal[:-o]
-            around[:-o] += signal[o:]
-        np.add.at(context, text[:, 0], around[: len(text)])
-    length = np.linalg.norm(context, axis=1, keepdims=True)
-    return own + context / np.maximum(length, 1)
+def add_contexts(sums: np.ndarray, own: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> None:
+    """Add to every bucket the index vectors of its words' neighbours within each text.
+
+    ``sums`` and ``own`` have a row per dimension; ``rows`` and ``lengths`` are those of ``WordHasher.batches``.
+    """
+    at = np.arange(len(rows)) + np.repeat(np.arange(len(lengths)) * CONTEXT, lengths)  # a gap after every text
+    signal = np.zeros(len(rows) + (len(lengths) + 1) * CONTEXT)
+    for total, signs in zip(sums, own):
+        signal[at] = signs[rows[:, 0]] + signs[rows[:, 1]] + signs[rows[:, 2]]
+        around = sum(signal[at + o] + signal[at - o] for o in range(1, CONTEXT + 1))  # a negative place is the last gap
+        total += np.bincount(rows[:, 0], around, BUCKETS).astype(np.int64)
+
+
+def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    own = np.ascontiguousarray(index_vectors().T)
+    sums, hasher = np.zeros((DIM, BUCKETS), np.int64), WordHasher(word_features)
+    for batch in batches:
+        for rows, lengths in hasher.batches(batch.column(0).to_pylist(), most_words=100_000):
+            add_contexts(sums, own, rows, lengths)
+    yield pa.RecordBatch.from_arrays([pa.array(range(DIM), pa.int32()), pa.array([s.tobytes() for s in sums], pa.binary())], ["dim", "sums"])
+
+
+def _merge_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    merged: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for dim, sums in zip(batch.column(0).to_pylist(), batch.column(1)):
+            merged[dim] = merged.get(dim, 0) + np.frombuffer(sums.as_buffer(), np.int64)
+    packed = pa.array([s.tobytes() for s in merged.values()], pa.binary())
+    yield pa.RecordBatch.from_arrays([pa.array(list(merged), pa.int32()), packed], ["dim", "sums"])
+
+
+def word_vectors(docs: DataFrame) -> np.ndarray:
+    """Index vectors plus the summed index vectors of each bucket's neighbours in all texts, scaled to length 1.
+
+    The sums are whole numbers, so the order in which they are merged changes nothing.
+    """
+    schema = "dim int, sums binary"
+    sums = docs.select(F.coalesce("text", F.lit(""))).mapInArrow(_sum_contexts, schema)
+    place = F.spark_partition_id() % MERGE_PLACES
+    sums = sums.withColumn("place", place).repartition(DIM * MERGE_PLACES, "dim", "place").select("dim", "sums").mapInArrow(_merge_sums, schema)
+    context = np.zeros((DIM, BUCKETS), np.int64)
+    for row in sums.repartition(DIM, "dim").mapInArrow(_merge_sums, schema).collect():  # one row per dimension
+        context[row.dim] = np.frombuffer(row.sums, np.int64)
+    context = context.T.astype(np.float32)
+    return index_vectors() + context / np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1)
 
 
 @dataclass
@@ -110,14 +144,26 @@ def pool(vectors: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarr
 def fit_quality(docs: DataFrame, labels: DataFrame, most_samples: int = MOST_SAMPLES, epochs: int = 60, seed: int = 9) -> QualityClassifier:
     """Learn from a bounded sample of the labelled texts (``labels``: ``doc_id``, ``label`` 1 for good).
 
-    A quarter of the sample sets the temperature; the share of good texts among
+    The word vectors come from all of ``docs``, labelled or not; the sample's texts are
+    pooled where they lie.  A quarter of the sample sets the temperature; the share of good texts among
     all labelled ones sets the level.  Without texts of both labels nothing can be
-    learned and every text scores that share.
+    learned and every text scores that share, one half if ``docs`` is empty.  Null texts
+    are empty ones; repeated rows count as often as they occur; long texts are read whole.
     """
-    sample, counts = labelled_sample(docs, labels, word_features, most_samples)
+    vectors = word_vectors(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(vectors)
+
+    def pool_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(word_features)
+        for batch in batches:
+            pooled = [pool(shared.value, rows, lengths) for rows, lengths in hasher.batches(batch.column(1).to_pylist())]
+            packed = pa.array([p.tobytes() for p in np.concatenate(pooled)] if pooled else [], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["label", "pooled"])
+
+    texts, counts = labelled_texts(docs, labels, most_samples)
+    sample = sorted(tuple(r) for r in texts.mapInArrow(pool_texts, "label int, pooled binary").collect())
     rng = np.random.default_rng(seed)
-    vectors = word_vectors([r for _, r in sample])
-    pooled = np.vstack([pool(vectors, r, np.array([len(r)])) for _, r in sample] or [np.zeros((1, INPUTS))])
+    pooled = np.array([np.frombuffer(p) for _, p in sample] or [np.zeros(INPUTS)])
     good = np.array([y for y, _ in sample] or [0], float)
     share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
     model = QualityClassifier(

@@ -29,6 +29,8 @@ PUNCTUATION = ".,;:!?\"'()[]{}#*$%&|<>-_/\\~^+=@"
 THRESHOLD = 0.7
 # Labelled texts that a fit uses at most.
 MOST_SAMPLES = 8_000
+# A language's own cutoff weighs as much as the common one with this many set-aside texts of its rarer label.
+EVEN_TEXTS = 20
 
 # Frequent function words that tell the languages apart.
 FUNCTION_WORDS = {
@@ -154,10 +156,13 @@ def _cutoff(logits: np.ndarray, toxic: np.ndarray) -> float:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_samples: int = MOST_SAMPLES, epochs: int = 4, seed: int = 5) -> ConvolutionalClassifier:
     """Learn from a bounded sample of the labelled texts (``labels``: ``doc_id``, ``label`` 1 for toxic).
 
-    A quarter of the sample is set aside to find each language's cutoff.  Without
-    texts of both labels nothing can be learned and every text scores near 0.
+    A quarter of the sample is set aside to find the cutoffs.  A language's cutoff
+    moves from the common one towards its own with the number of its texts.  Without
+    texts of both labels, as in an empty table, nothing can be learned and every text
+    scores near 0.  Null texts are empty ones; repeated rows count as often as they
+    occur; long texts are read whole.
     """
-    sample, _ = labelled_sample(docs, labels, word_features, most_samples)
+    sample = labelled_sample(docs, labels, word_features, most_samples)
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(sample))
     kept_back, used = [sample[i] for i in order[::4]], [sample[i] for i in order if i not in set(order[::4].tolist())]
@@ -178,11 +183,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_samples: int = MOST_SA
     toxic = np.array([y == 1 for y, _ in kept_back])
     found = [model.logits(r, np.array([len(r)])) for _, r in kept_back]
     logits, language = (np.concatenate(x) for x in zip(*found))
-    model.cutoffs[:] = _cutoff(logits, toxic)
+    model.cutoffs[:] = common = _cutoff(logits, toxic)
     for i in range(1, len(model.cutoffs)):
         own = language == i
-        if toxic[own].sum() >= 20 and (~toxic[own]).sum() >= 20:
-            model.cutoffs[i] = _cutoff(logits[own], toxic[own])
+        rarer = min(toxic[own].sum(), (~toxic[own]).sum())
+        if rarer:
+            model.cutoffs[i] += rarer / (rarer + EVEN_TEXTS) * (_cutoff(logits[own], toxic[own]) - common)
     return model
 
 

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ridgeline.llm import quality_model, toxicity
@@ -47,3 +48,16 @@ def test_quality_finds_glued_marks(spark, odd_docs, no_docs):
     assert odd_docs.where(score(odd_docs).between(0, 1)).count() == odd_docs.count()
     unlearned = quality_model.fit_quality(no_docs, docs)
     assert odd_docs.where(quality_model.quality_score(unlearned, odd_docs["text"], spark) == 0.5).count() == odd_docs.count()
+
+
+def test_word_vectors_sum_the_neighbours_in_all_documents(spark):
+    texts = ["a b c a", "", None, "b", "c, b a a d E"]  # made up for the test
+    found = quality_model.word_vectors(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    own = quality_model.index_vectors()
+    sums = np.zeros_like(own)
+    for text in texts:
+        words = [quality_model.word_features(w) for w in (text or "").split()]
+        for i, word in enumerate(words):
+            for near in words[max(0, i - 2) : i] + words[i + 1 : i + 3]:
+                sums[word[0]] += own[list(near)].sum(axis=0)
+    np.testing.assert_allclose(found, own + sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1), atol=1e-6)
