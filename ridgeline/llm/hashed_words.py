@@ -21,11 +21,16 @@ class WordHasher(dict):
     def __init__(self, features: Features):
         super().__init__()
         self.features = features
-        self.rows: list[tuple[int, ...]] = []
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.rows = np.empty((0, len(self.features(""))), np.int32)
+        self.fresh: list[tuple[int, ...]] = []  # not in the rows yet
 
     def __missing__(self, word: str) -> int:
-        self[word] = number = len(self.rows)
-        self.rows.append(self.features(word))
+        self[word] = number = len(self)
+        self.fresh.append(self.features(word))
         return number
 
     def encode(self, text: str) -> np.ndarray:
@@ -34,7 +39,10 @@ class WordHasher(dict):
         return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
     def table(self) -> np.ndarray:
-        return np.array(self.rows or [self.features("")], np.int32)
+        if self.fresh:
+            self.rows = np.concatenate([self.rows, np.array(self.fresh, np.int32)])
+            self.fresh = []
+        return self.rows
 
     def batches(self, texts: list[str], most_words: int = 400_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Consecutive texts together: the feature rows of their words, and the number of words of each text."""
@@ -47,8 +55,7 @@ class WordHasher(dict):
                 yield self.table()[np.concatenate(group)], np.array([len(g) for g in group])
                 group, size = [], 0
                 if len(self) > REMEMBERED_WORDS:
-                    self.clear()
-                    self.rows = []
+                    self.forget()
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, most_rows: int) -> tuple[DataFrame, dict[int, int]]:

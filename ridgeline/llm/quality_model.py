@@ -58,25 +58,32 @@ def index_vectors(seed: int = 3) -> np.ndarray:
 
 
 def add_contexts(sums: np.ndarray, own: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> None:
-    """Add to every bucket the index vectors of its words' neighbours within each text.
+    """Add to every bucket the index vectors (``own``, as bytes) of its words' neighbours within each text.
 
-    ``sums`` and ``own`` have a row per dimension; ``rows`` and ``lengths`` are those of ``WordHasher.batches``.
+    ``rows`` and ``lengths`` are those of ``WordHasher.batches``.
     """
-    at = np.arange(len(rows)) + np.repeat(np.arange(len(lengths)) * CONTEXT, lengths)  # a gap after every text
-    signal = np.zeros(len(rows) + (len(lengths) + 1) * CONTEXT)
-    for total, signs in zip(sums, own):
-        signal[at] = signs[rows[:, 0]] + signs[rows[:, 1]] + signs[rows[:, 2]]
-        around = sum(signal[at + o] + signal[at - o] for o in range(1, CONTEXT + 1))  # a negative place is the last gap
-        total += np.bincount(rows[:, 0], around, BUCKETS).astype(np.int64)
+    if not len(rows):
+        return
+    at = np.arange(len(rows)) + np.repeat(np.arange(1, len(lengths) + 1) * CONTEXT, lengths)  # a gap before every text
+    signal = np.zeros((at[-1] + 1 + CONTEXT, DIM), np.int8)
+    signal[at] = own[rows[:, 0]] + own[rows[:, 1]] + own[rows[:, 2]]
+    around = np.zeros_like(signal)  # at most 3 for each neighbour, so bytes suffice
+    for o in range(1, CONTEXT + 1):
+        around[o:] += signal[:-o]
+        around[:-o] += signal[o:]
+    words = rows[:, 0].astype(np.uint16)
+    order = np.argsort(words, kind="stable")
+    starts = np.flatnonzero(np.diff(words[order], prepend=-1))
+    sums[words[order[starts]]] += np.add.reduceat(around[at[order]], starts, axis=0, dtype=np.int64)
 
 
 def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    own = np.ascontiguousarray(index_vectors().T)
-    sums, hasher = np.zeros((DIM, BUCKETS), np.int64), WordHasher(word_features)
+    own = index_vectors().astype(np.int8)
+    sums, hasher = np.zeros((BUCKETS, DIM), np.int64), WordHasher(word_features)
     for batch in batches:
         for rows, lengths in hasher.batches(batch.column(0).to_pylist(), most_words=100_000):
             add_contexts(sums, own, rows, lengths)
-    yield pa.RecordBatch.from_arrays([pa.array(range(DIM), pa.int32()), pa.array([s.tobytes() for s in sums], pa.binary())], ["dim", "sums"])
+    yield pa.RecordBatch.from_arrays([pa.array(range(DIM), pa.int32()), pa.array([s.tobytes() for s in sums.T], pa.binary())], ["dim", "sums"])
 
 
 def _merge_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +103,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     schema = "dim int, sums binary"
     sums = docs.select(F.coalesce("text", F.lit(""))).mapInArrow(_sum_contexts, schema)
     place = F.spark_partition_id() % MERGE_PLACES
-    sums = sums.withColumn("place", place).repartition(DIM * MERGE_PLACES, "dim", "place").select("dim", "sums").mapInArrow(_merge_sums, schema)
+    sums = sums.withColumn("place", place).repartition(DIM, "dim", "place").select("dim", "sums").mapInArrow(_merge_sums, schema)
     context = np.zeros((DIM, BUCKETS), np.int64)
     for row in sums.repartition(DIM, "dim").mapInArrow(_merge_sums, schema).collect():  # one row per dimension
         context[row.dim] = np.frombuffer(row.sums, np.int64)
