@@ -61,6 +61,14 @@ def test_top_k_equals_brute_force(spark):
     assert few.count() == 2 and topk.top_k(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_top_k_shuffles_the_copied_queries(spark, capsys):
+    rows = [(i, [float(i % 7), 1.0]) for i in range(60)]
+    table = topk.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    topk.top_k(table, F.col("vec_id") % 10 == 0, k=3).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_top_k_answers_a_repeated_query_once(spark):
     rows = [(0, [1.0]), (0, [1.0])] + [(i, [float(i)]) for i in range(1, 40)]
     table = topk.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
