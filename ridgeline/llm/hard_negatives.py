@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridgeline.llm.tables import written
+from ridgeline.llm.tables import meet_all, written
 
 ANCHORS_PER_BLOCK = 256
 ROWS_PER_BLOCK = 2048
@@ -107,10 +107,9 @@ def _blocks(rows: DataFrame, prefix: str, size: int) -> DataFrame:
     return packed.select(*(F.col(c).alias(f"{prefix}_{c}") for c in packed.columns))
 
 
-def _meet(anchors: DataFrame, store: DataFrame, slots: int) -> DataFrame:
+def _meet(anchors: DataFrame, store: DataFrame) -> DataFrame:
     """Every block of anchors beside every block of rows with vectors of the same width."""
-    dealt = _blocks(anchors, "a", ANCHORS_PER_BLOCK).withColumn("a_slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    return store.join(dealt, (F.col("r_slot") == F.col("a_slot")) & (F.col("r_width") == F.col("a_width")))
+    return meet_all(store, _blocks(anchors, "a", ANCHORS_PER_BLOCK), ("r_width", "a_width"))
 
 
 def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -142,8 +141,6 @@ def mine_negatives(
     """
     vectors = written(vectors, "negatives_vectors")
     store = written(_blocks(vectors, "r", ROWS_PER_BLOCK), "negatives_blocks")
-    slots = max(1, min(store.count(), 2 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    store = store.withColumn("r_slot", F.pmod(F.xxhash64("r_vec_id"), F.lit(slots)).cast("int"))
     anchors = vectors.where(is_anchor).groupBy("vec_id").agg(F.min(F.struct("vector", "label")).alias("row")).select("vec_id", "row.*")
     anchors = written(anchors, "negatives_anchors")
 
@@ -166,12 +163,12 @@ def mine_negatives(
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names)
 
     by_score = Window.partitionBy("anchor_id").orderBy(F.col("positive_score").desc(), "positive_id")
-    found = _meet(anchors, store, slots).mapInArrow(positives, "anchor_id long, positive_id long, positive_score long")
+    found = _meet(anchors, store).mapInArrow(positives, "anchor_id long, positive_id long, positive_score long")
     found = found.withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= n_positives)
-    asked = written(anchors.join(found, F.col("vec_id") == F.col("anchor_id")).drop("anchor_id"), "negatives_positives")
+    asked = written(anchors.join(found.hint("merge"), F.col("vec_id") == F.col("anchor_id")).drop("anchor_id"), "negatives_positives")
 
     schema = "anchor_id long, positive_id long, place long, negative_id long, positive_score long, negative_score long"
     by_score = Window.partitionBy("anchor_id", "place").orderBy(F.col("negative_score").desc(), "negative_id")
-    found = _meet(asked, store, slots).mapInArrow(negatives, schema)
+    found = _meet(asked, store).mapInArrow(negatives, schema)
     found = found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= n_negatives)
     return found.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

@@ -51,3 +51,11 @@ def test_repeated_rows_and_empty_tables(spark):
     mined = lambda df: [tuple(r) for r in mine_negatives(whole_rows(df, 2), F.col("vec_id") == 0).orderBy("rank").collect()]
     assert mined(table) == [(0, 1, 1, 2, 4, 2), (0, 1, 2, 2, 4, 2)]
     assert mined(table.where("label = 0")) == mined(table.where("false")) == []
+
+
+def test_copied_anchors_are_shuffled(spark, capsys):
+    rows = [(i, i % 3, [float(i % 7), 1.0]) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    mine_negatives(whole_rows(table, 256), F.col("vec_id") % 10 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
