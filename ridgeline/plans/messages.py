@@ -101,7 +101,7 @@ def _records(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _records_to_parse(spark: SparkSession, table_dir: str) -> DataFrame:
     """Records spread over the session's cores: JSON parsing dominates these queries."""
-    return spread(_records(spark, table_dir))
+    return spread(_records(spark, table_dir), M.RECORDS_PER_TASK)
 
 
 def unpack_messages(spark: SparkSession, table_dir: str) -> DataFrame:
