@@ -141,11 +141,10 @@ def recover_rejected_rows(spark: SparkSession, table_dir: str, topic: Topic | No
 
 def infer_message_schema(spark: SparkSession, table_dir: str) -> DataFrame:
     """Field names seen in any message object with their narrowest type and fill counts."""
-    elements = _records_to_parse(spark, table_dir).select(F.inline(M.json_elements(F.col("value"))))
-    objects = elements.where(F.startswith(F.schema_of_variant("kind"), F.lit("OBJECT"))).select(
-        F.from_json("text", "map<string,string>").alias("literal"), F.explode(F.variant_get("kind", "$", "map<string,variant>")).alias("field", "v")
-    )
-    fields = objects.select("field", M.json_type(F.col("v"), F.try_element_at("literal", F.col("field"))).alias("t"))
+    elements = M.json_elements(_records_to_parse(spark, table_dir))
+    objects = elements.select("kind", M.once(F.from_json("text", "map<string,string>"), "literals"))
+    fields = objects.select(F.inline(M.field_kinds(F.col("kind"), F.col("literals"))))
+    fields = fields.select("field", M.json_type(F.col("kind"), F.col("literal")).alias("t"))
     agg = fields.groupBy("field").agg(
         F.count(F.lit(1)).alias("n_objects"),
         F.count_if(F.col("t") != "null").alias("n_nonnull"),
