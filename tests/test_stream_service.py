@@ -46,6 +46,14 @@ def test_commits_only_move_forward_and_the_next_start_reads_nothing(spark, sf001
     assert {r.next_offset for r in again} == {r.next_offset for r in found} and not any(r.n_records for r in again)
 
 
+def test_finishing_does_not_wait_for_every_trigger(spark, sf001, scratch):
+    topic, _ = _late_first(spark, sf001, scratch)
+    options = dict(topic=topic, trigger_seconds=20, max_files_per_trigger=1, commit_dir=f"{scratch}/commits")
+    jobs.regression_service(spark, sf001, **options)
+    times = sorted({r.committed_at for r in spark.read.parquet(f"{scratch}/commits").collect()})
+    assert len(times) > 1 and min((b - a).total_seconds() for a, b in zip(times, times[1:])) < 15
+
+
 def test_a_stopped_service_goes_on_where_it_was(spark, sf001, scratch):
     topic, _ = _late_first(spark, sf001, scratch)
     whole = jobs.regression_service(spark, sf001, topic=topic, trigger_seconds=1, max_files_per_trigger=10, root=f"{scratch}/whole")
