@@ -152,3 +152,30 @@ def test_sink_keeps_the_order_of_each_partition(spark, sf01, scratch):
     records.repartition(4).write.parquet(f"{scratch}/feed_messages.parquet")
     got = [(r.key, r.value) for r in plans.message_sink(spark, scratch).collect()]
     assert got == [(r.key, r.value) for r in records.orderBy("partition", "offset").collect()]
+
+
+def test_schema_inference_parses_each_record_once(spark, sf001, capsys):
+    plans.infer_message_schema(spark, sf001).explain(True)
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("parse_json") + optimized.count("parseJson") == 1
+
+
+def test_recovered_objects_leave_python_record_by_record(spark, sf001, capsys):
+    spec = read_spec(spark, sf001)
+    rejected = spark.createDataFrame([(1, '[{"target": 1}, 5, {"tar')], "offset int, value string")  # made up for the test
+    found = M.sound_objects(rejected, spec, ["offset"])
+    found.explain()
+    assert "MapInArrow" in capsys.readouterr().out and found.count() == 0
+
+
+def test_tasks_grow_in_number_with_the_records(spark, sf001, monkeypatch):
+    monkeypatch.setattr(M, "RECORDS_PER_TASK", 2)
+    records = spark.range(200).selectExpr("id AS offset", "'[]' AS value").coalesce(1)
+    assert M.decode_records(records, read_spec(spark, sf001)).rdd.getNumPartitions() >= 100
+
+
+@pytest.mark.parametrize("pack", [plans.pack_messages, plans.pack_messages_capped])
+def test_rows_are_rendered_after_their_slice_has_met(spark, sf001, pack, capsys):
+    pack(spark, sf001).explain()
+    rendered, shuffled = capsys.readouterr().out.split("Exchange", 1)
+    assert "StructsToJson" in rendered and "StructsToJson" not in shuffled
