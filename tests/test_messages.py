@@ -179,3 +179,23 @@ def test_rows_are_rendered_after_their_slice_has_met(spark, sf001, pack, capsys)
     pack(spark, sf001).explain()
     rendered, shuffled = capsys.readouterr().out.split("Exchange", 1)
     assert "StructsToJson" in rendered and "StructsToJson" not in shuffled
+
+
+def test_capped_packing_shuffles_rows_once(spark, sf001, capsys):
+    plans.pack_messages_capped(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "FileScan parquet" in plan
+
+
+@pytest.mark.parametrize("small", [1, 5, 100])
+def test_small_and_large_slices_are_cut_alike(spark, monkeypatch, small):
+    monkeypatch.setattr(M, "SMALL_SLICE_ROWS", small)
+    # Slices of 1, 3, 4 and 11 rows, with tied times.
+    times = [s * 1000 + i // 2 for s, n in enumerate([1, 3, 4, 11]) for i in range(n)]
+    rows = spark.createDataFrame(list(enumerate(times)), "id long, __t long").selectExpr("__t", "struct(id, __t AS t) AS __row")
+    found = M.pack_chunks(rows, F.floor(F.col("__t") / 1000), 3).collect()
+    assert sorted((r["__slice"], r.chunk, r.n_rows) for r in found) == [
+        (0, 0, 1), (1, 0, 3), (2, 0, 3), (2, 1, 1), (3, 0, 3), (3, 1, 3), (3, 2, 3), (3, 3, 2),
+    ]
+    packed = [row for r in sorted(found, key=lambda r: (r["__slice"], r.chunk)) for row in json.loads(r.value)]
+    assert [row["t"] for row in packed] == times and sorted(row["id"] for row in packed) == list(range(len(times)))
