@@ -1,5 +1,6 @@
 """Token counts, token files and packing against the tokenizer library."""
 
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -107,3 +108,14 @@ def test_whole_token_files_are_read_in_blocks(spark, vocabulary, monkeypatch):
     for block in (1, 500, token_files.BLOCK_BYTES):  # smaller than a frame, a few frames, the whole file
         monkeypatch.setattr(token_files, "BLOCK_BYTES", block)
         assert [ids.tolist() for ids in file.all_ids()] == single
+
+
+def test_encoding_many_texts_takes_little_memory(vocabulary):
+    encoder = TextEncoder(vocabulary("word_bpe_49k.json"))
+    texts = ["one of many plain words " * 400 + "end"] * 800
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        assert tracemalloc.get_traced_memory()[1] < 64e6
+    finally:
+        tracemalloc.stop()
